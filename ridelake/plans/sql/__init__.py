@@ -19,6 +19,11 @@ def over_trip_models(select: str) -> str:
     return load("trip_models") + "\n" + select
 
 
+def query_sql(name: str) -> str:
+    """Reference SQL of a query over the raw tables alone."""
+    return load(name)
+
+
 def model_sql(name: str) -> str:
     """The reference SQL of one model: its file when it has one, else a SELECT of the CTE."""
     try:

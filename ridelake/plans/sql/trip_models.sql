@@ -94,4 +94,23 @@ fact_trips AS (
   FROM trips_unioned t
   JOIN dim_zones pz ON t.pu_location_id = pz.locationid AND pz.borough != 'Unknown'
   JOIN dim_zones dz ON t.do_location_id = dz.locationid AND dz.borough != 'Unknown'
+),
+stg_fhv AS (
+  SELECT dispatching_base_num,
+    CAST(PUlocationID AS BIGINT) AS pu_location_id,
+    CAST(DOlocationID AS BIGINT) AS do_location_id,
+    pickup_datetime,
+    dropOff_datetime AS dropoff_datetime,
+    CAST(SR_Flag AS BIGINT) AS sr_flag
+  FROM fhv_trips
+  WHERE pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2020-01-01 00:00:00'
+),
+fact_fhv_trips AS (
+  SELECT t.dispatching_base_num, 'Fhv' AS service_type, t.pu_location_id,
+    pz.borough AS pickup_borough, pz.zone AS pickup_zone,
+    dz.borough AS dropoff_borough, dz.zone AS dropoff_zone,
+    t.pickup_datetime, t.dropoff_datetime, t.sr_flag
+  FROM stg_fhv t
+  JOIN dim_zones pz ON t.pu_location_id = pz.locationid AND pz.borough != 'Unknown'
+  JOIN dim_zones dz ON t.do_location_id = dz.locationid AND dz.borough != 'Unknown'
 )
