@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.expressions import in_days
 from ridelake.plans import revenue
 from ridelake.plans.models import TripModels
+from ridelake.sinks.lake import swap_partitions
 from ridelake.sinks.tables import write_parquet
 from ridelake.sources.tables import read_parquet, read_table, table_path
 from ridelake.workspace import Workspace
@@ -124,3 +125,42 @@ def dashboard_tiles(facts: DataFrame, first_day: dt.date | None = None, last_day
 def dashboard_tiles_job(spark: SparkSession, folder: str) -> DataFrame:
     models = TripModels.for_run(spark, folder, "dashboard_tiles")
     return dashboard_tiles(models.fact_trips())
+
+
+def month_range(first_month: str, last_month: str) -> tuple[dt.date, dt.date]:
+    """``yyyy-MM`` bounds to [first day of first month, first day after last month)."""
+    y1, m1 = (int(p) for p in first_month.split("-"))
+    y2, m2 = (int(p) for p in last_month.split("-"))
+    return dt.date(y1, m1, 1), dt.date(y2 + (m2 == 12), m2 % 12 + 1, 1)
+
+
+def backfill_revenue_report(spark: SparkSession, green_input: str, yellow_input: str, report_path: str,
+                            staging_path: str, first_month: str, last_month: str) -> DataFrame:
+    """Recompute the monthly revenue report for a month range and replace only those months.
+
+    The report table is partitioned by ``revenue_month``. Only trips picked up in the
+    range are read (the range filter reaches the scan); the recomputed months are staged
+    in full, then swapped in with dynamic partition overwrite. Running it again gives
+    the same table.
+    """
+    start, end = month_range(first_month, last_month)
+    frames = []
+    for path, pickup in ((green_input, "lpep_pickup_datetime"), (yellow_input, "tpep_pickup_datetime")):
+        df = read_parquet(spark, path)
+        frames.append(df.where(in_days(df, pickup, start, end - dt.timedelta(days=1))))
+    report = revenue.monthly_revenue_report(revenue.report_input(*frames))
+    report.write.mode("overwrite").partitionBy("revenue_month").parquet(staging_path)
+    swap_partitions(spark, staging_path, report_path, ["revenue_month"])
+    return read_report_table(spark, report_path)
+
+
+REPORT_COLUMNS = ("revenue_zone", "revenue_month", "service_type", "revenue_monthly_fare", "revenue_monthly_extra",
+                  "revenue_monthly_mta_tax", "revenue_monthly_tip_amount", "revenue_monthly_tolls_amount",
+                  "revenue_monthly_improvement_surcharge", "revenue_monthly_total_amount",
+                  "revenue_monthly_congestion_surcharge", "avg_monthly_passenger_count", "avg_monthly_trip_distance")
+
+
+def read_report_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The month-partitioned report, columns in report order, month as a timestamp."""
+    df = spark.read.parquet(table_path).withColumn("revenue_month", F.col("revenue_month").cast("timestamp"))
+    return df.select(*REPORT_COLUMNS)

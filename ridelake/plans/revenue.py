@@ -56,15 +56,17 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
     return out.withColumn("revenue_monthly_total_amount", check)
 
 
+def service_trips(trips: DataFrame, service: str) -> DataFrame:
+    """Raw trips of one service with plain pickup and drop-off names, tagged with the service."""
+    prefix = {"green": "lpep", "yellow": "tpep"}[service]
+    return (trips.withColumnRenamed(f"{prefix}_pickup_datetime", "pickup_datetime")
+            .withColumnRenamed(f"{prefix}_dropoff_datetime", "dropoff_datetime")
+            .withColumn("service_type", F.lit(service)))
+
+
 def report_input(green: DataFrame, yellow: DataFrame) -> DataFrame:
     """Raw green and yellow trips on their shared columns, times renamed, service tagged."""
-    g = (green.withColumnRenamed("lpep_pickup_datetime", "pickup_datetime")
-         .withColumnRenamed("lpep_dropoff_datetime", "dropoff_datetime")
-         .withColumn("service_type", F.lit("green")))
-    y = (yellow.withColumnRenamed("tpep_pickup_datetime", "pickup_datetime")
-         .withColumnRenamed("tpep_dropoff_datetime", "dropoff_datetime")
-         .withColumn("service_type", F.lit("yellow")))
-    return union_common([g, y])
+    return union_common([service_trips(green, "green"), service_trips(yellow, "yellow")])
 
 
 def monthly_revenue_report(trips: DataFrame) -> DataFrame:

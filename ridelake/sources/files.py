@@ -178,3 +178,22 @@ def scan_periods(spark: SparkSession, path_template: str, periods: Iterable[tupl
     for df in frames:
         out = df if out is None else out.unionByName(df)
     return out, skipped
+
+
+def schema_report(spark: SparkSession, path: str, table: str, sample_ratio: float = 0.1) -> DataFrame:
+    """How a header CSV reads as text, with types inferred from a sample, and fully inferred.
+
+    One row per read mode: the schema as DDL (a CREATE TABLE statement), its column
+    count and the rows read under it.
+    """
+    modes = (("text", read_csv_inferred(spark, path, infer=False), None),
+             ("inferred_sample", read_csv_inferred(spark, path, infer=True, sampling_ratio=sample_ratio),
+              sample_ratio),
+             ("inferred_full", read_csv_inferred(spark, path, infer=True), 1.0))
+    out = None
+    for mode, df, ratio in modes:
+        row = df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(mode).alias("mode"), F.lit(ratio).cast("double").alias("sampling_ratio"),
+            F.lit(schema_ddl(df, table)).alias("ddl"), F.lit(len(df.columns)).alias("columns"), "rows")
+        out = row if out is None else out.unionByName(row)
+    return out
