@@ -85,7 +85,7 @@ def money(c: str | Column) -> Column:
 def time_literal(dtype: T.DataType, value) -> Column:
     """A literal of the column's own timestamp type, so comparisons stay pushable to the scan."""
     if isinstance(value, _dt.datetime):
-        text = value.strftime("%Y-%m-%d %H:%M:%S")
+        text = value.strftime("%Y-%m-%d %H:%M:%S.%f" if value.microsecond else "%Y-%m-%d %H:%M:%S")
     elif isinstance(value, _dt.date):
         text = value.strftime("%Y-%m-%d 00:00:00")
     else:

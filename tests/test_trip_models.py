@@ -43,3 +43,17 @@ def test_staging_keeps_one_row_per_vendor_and_pickup(spark, sf01):
     df = models.stg_green(spark, sf01)
     assert df.groupBy("vendor_id", "pickup_datetime").count().where("count > 1").count() == 0
     assert df.where("vendor_id IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_incremental_facts_equal_full_facts(spark, request, folder):
+    from ridelake.plans import incremental
+    path = request.getfixturevalue(folder)
+    df = incremental.fact_trips_incremental(spark, path)
+    assert_same_rows(rows_from_spark(df), rows_from_duck(duck(path), model_sql("fact_trips")))
+
+
+@pytest.mark.parametrize("name", ["stg_fhv", "fact_fhv_trips"])
+def test_fhv_models(spark, sf01, name):
+    df = getattr(models, name)(spark, sf01)
+    assert_same_rows(rows_from_spark(df), rows_from_duck(duck(sf01), model_sql(name)))
