@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -153,45 +154,71 @@ DEDUP_OUTPUT = T.StructType([
     T.StructField("timestamp", T.TimestampType()), T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
 ])
-DEDUP_STATE = T.StructType([T.StructField("last_kept_us", T.LongType())])
-
-
-def _keep_first_in_hour(window_us: int):
-    def step(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+# Per bucket of identities: the identities kept within the last interval and their last kept time.
+DEDUP_STATE = T.StructType([
+    T.StructField("identities", T.ArrayType(T.StringType())),
+    T.StructField("last_kept_us", T.ArrayType(T.LongType())),
+])
+DEDUP_BUCKETS = 256
+
+
+def _identity(key, value) -> str:
+    return ("~" if key is None else bytes(key).hex()) + ":" + ("~" if value is None else bytes(value).hex())
+
+
+def _keep_first_in_interval(window_us: int):
+    """Greedy per identity: keep a copy, drop copies up to ``window_us`` after it, keep the next one."""
+    def step(bucket, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        known = dict(zip(*state.get)) if state.exists else {}
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        kept = None
+        if not state.hasTimedOut:
+            rows = pd.concat(list(chunks), ignore_index=True)
+            rows["__id"] = [_identity(k, v) for k, v in zip(rows["key"], rows["value"])]
+            rows["__t"] = rows["timestamp"].astype("datetime64[us]").astype("int64")
+            rows = rows.sort_values(["__id", "__t", "partition", "offset"], kind="stable").reset_index(drop=True)
+            keep = np.zeros(len(rows), dtype=bool)
+            ids = rows["__id"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+            ends = np.r_[starts[1:], len(rows)]
+            times = rows["__t"].to_numpy()
+            for lo, hi in zip(starts, ends):
+                t = times[lo:hi]
+                last = known.get(ids[lo])
+                i = 0 if last is None else int(np.searchsorted(t, last + window_us, side="right"))
+                while i < len(t):
+                    keep[lo + i] = True
+                    last = int(t[i])
+                    i = int(np.searchsorted(t, last + window_us, side="right"))
+                if last is not None:
+                    known[ids[lo]] = last
+            kept = rows[keep]
+        known = {k: t for k, t in known.items() if t + window_us >= watermark_us}
+        if known:
+            state.update((list(known), list(known.values())))
+            state.setTimeoutTimestamp((min(known.values()) + window_us) // 1000 + 1)
+        else:
             state.remove()
-            return
-        rows = pd.concat(list(chunks), ignore_index=True)
-        rows = rows.sort_values(["timestamp", "partition", "offset"], kind="stable")
-        times = rows["timestamp"].astype("datetime64[us]").astype("int64").to_numpy()
-        last = state.get[0] if state.exists else None
-        keep = []
-        for t in times:
-            if last is None or t - last > window_us:
-                keep.append(True)
-                last = int(t)
-            else:
-                keep.append(False)
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + window_us // 1000)
-        kept = rows[keep]
-        if len(kept):
+        if kept is not None and len(kept):
             yield kept[["partition", "offset", "timestamp", "key", "value"]]
     return step
 
 
-def drop_resent(messages: DataFrame, within_seconds: int = 3600) -> DataFrame:
+def drop_resent(messages: DataFrame, within_seconds: int = 3600, buckets: int = DEDUP_BUCKETS) -> DataFrame:
     """Drop messages whose identical copy (same key and value bytes) was kept at most ``within`` before.
 
     Taken by message time, then partition and offset: a copy at most ``within`` after the
-    last kept copy is dropped, a later one is kept and starts a new interval. Per identity
-    the state is the last kept time, expired by an event-time timeout one interval after
-    it, so dedup state is bounded by the interval of message time.
+    last kept copy is dropped, a later one is kept and starts a new interval. Identities
+    are hashed into ``buckets`` state groups; each group's state lists the identities kept
+    within the last interval of message time, pruned as the watermark passes, so state
+    stays bounded by one interval of messages. Python runs once per group and micro-batch.
     """
     window_us = within_seconds * 1_000_000
+    bucket = F.pmod(F.xxhash64("key", "value"), F.lit(buckets))
     return (messages.withWatermark("timestamp", f"{within_seconds} seconds")
-            .groupBy("key", "value")
-            .applyInPandasWithState(_keep_first_in_hour(window_us), DEDUP_OUTPUT, DEDUP_STATE, "append",
+            .withColumn("__bucket", bucket)
+            .groupBy("__bucket")
+            .applyInPandasWithState(_keep_first_in_interval(window_us), DEDUP_OUTPUT, DEDUP_STATE, "append",
                                     "EventTimeTimeout"))
 
 
