@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.session import use_utc
+
 TABLES = (
     "yellow_trips",
     "green_trips",
@@ -26,12 +28,18 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw table of the folder, as a lazily scanned Parquet DataFrame."""
+    """One raw table of the folder, as a lazily scanned Parquet DataFrame.
+
+    Trip and message times are wall-clock values; the session zone is pinned to UTC so
+    that turning them into instants (months, hours, windows) keeps the wall clock.
+    """
+    use_utc(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
 def read_parquet(spark: SparkSession, *paths: str, merge_schema: bool = False) -> DataFrame:
-    """Parquet from folders, files, globs or any Hadoop URI (object stores included)."""
+    """Parquet from folders, files, globs or any Hadoop URI (object stores included); session zone UTC."""
+    use_utc(spark)
     reader = spark.read
     if merge_schema:
         reader = reader.option("mergeSchema", "true")

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelake.session import use_utc
+
 TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -53,6 +55,7 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "files", star
     ``fmt="files"``: ``source`` is a folder (or one file) of Parquet files in topic layout;
     files are taken in arrival order, at most ``max_per_trigger`` per micro-batch.
     """
+    use_utc(spark)
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("subscribe", source).option("startingOffsets", starting)
         if max_per_trigger:
@@ -68,6 +71,7 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "files", star
 
 def read_topic_batch(spark: SparkSession, source: str) -> DataFrame:
     """A file-backed topic's current contents as a batch DataFrame."""
+    use_utc(spark)
     return normalize(spark.read.schema(TOPIC_SCHEMA).parquet(source))
 
 
