@@ -62,6 +62,23 @@ def cast_columns(df: DataFrame, types: Mapping[str, str | T.DataType], lenient:
     return df.select(*cols)
 
 
+TRIP_TIME_PAIRS = (("tpep_pickup_datetime", "tpep_dropoff_datetime"),
+                   ("lpep_pickup_datetime", "lpep_dropoff_datetime"),
+                   ("pickup_datetime", "dropoff_datetime"),
+                   ("pickup_datetime", "dropOff_datetime"))
+
+
+def parse_trip_times(df: DataFrame, time_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Parse whichever pickup / drop-off pair the trips carry (yellow, green or for-hire names)."""
+    for pickup, dropoff in TRIP_TIME_PAIRS:
+        if pickup in df.columns and dropoff in df.columns:
+            return df.withColumns({
+                c: F.to_timestamp_ntz(F.col(c).cast("string"), F.lit(time_format))
+                if isinstance(df.schema[c].dataType, T.StringType) else F.col(c)
+                for c in (pickup, dropoff)})
+    raise ValueError(f"no pickup and drop-off time columns among {df.columns}")
+
+
 def nan_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn NaN into null in floating columns, so comparisons drop them like missing values."""
     floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
@@ -73,14 +90,15 @@ def clean_trips(df: DataFrame, passengers: str = "passenger_count", distance: st
                 name: str = "clean_trips") -> tuple[DataFrame, Observation]:
     """Keep trips with passengers (and, when ``distance`` is given, a positive distance).
 
-    Nulls fail the test and are dropped. The returned Observation reports, after the
+    Nulls (and NaN distances) fail the test and are dropped. The returned Observation reports, after the
     first action on the result, the rows with zero passengers, with zero distance,
     and the rows removed, counted in the same pass that filters them.
     """
     keep = F.col(passengers) > 0
     metrics = [F.count_if(F.col(passengers) == 0).alias("zero_passengers")]
     if distance is not None:
-        keep = keep & (F.col(distance) > 0)
+        # NaN compares greater than every number in Spark; a NaN distance fails the test like a null.
+        keep = keep & (F.nanvl(F.col(distance), F.lit(None).cast("double")) > 0)
         metrics.append(F.count_if(F.col(distance) == 0).alias("zero_distance"))
     keep = F.coalesce(keep, F.lit(False))
     metrics += [F.count(F.lit(1)).alias("rows_in"), F.count_if(~keep).alias("rows_removed")]

@@ -55,3 +55,15 @@ def write_small_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str
         writer.option("header", header).csv(path)
     else:
         writer.format(fmt).save(path)
+
+
+def write_table(df: DataFrame, name: str, mode: str = "append", fmt: str | None = None,
+                options: dict[str, str] | None = None) -> None:
+    """Write to a named warehouse table, appending by default; format and options pass through
+    to the table's connector (for example a warehouse connector's staging settings)."""
+    writer = df.write.mode(mode)
+    if fmt:
+        writer = writer.format(fmt)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.saveAsTable(name)
