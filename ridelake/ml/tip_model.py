@@ -13,7 +13,6 @@ aggregates the feature cross-products over all partitions in one pass.
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -277,7 +276,3 @@ def tune(features: DataFrame, trials: int = 5, parallel: int = 2, seed: int = 7)
         "trial_id bigint, l1_reg double, l2_reg double, mean_absolute_error double, r2_score double, "
         "is_optimal boolean")
     return table, best[5]
-
-
-def feature_names(columns: Sequence[str] = FEATURES) -> list[str]:
-    return list(columns)

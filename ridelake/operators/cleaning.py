@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import re
 from collections.abc import Mapping, Sequence
 
@@ -10,8 +9,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-log = logging.getLogger(__name__)
-
 # Raw trip column names and their snake_case forms.
 TRIP_RENAMES = {
     "VendorID": "vendor_id",
@@ -143,9 +140,3 @@ def impute_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
             dtype = df.schema[name].dataType
             fills[name] = F.coalesce(F.col(f"`{name}`"), F.lit(value).cast(dtype))
     return df.withColumns(fills) if fills else df
-
-
-def log_observation(observation: Observation) -> dict:
-    values = observation.get
-    log.info("%s", values)
-    return values

@@ -41,10 +41,6 @@ def find_unaccepted(df: DataFrame, column: str, accepted: Sequence) -> DataFrame
             .groupBy(column).agg(F.count(F.lit(1)).alias("rows")))
 
 
-def violations(predicate: Column) -> Column:
-    """Row-level check as an aggregate: the number of rows breaking ``predicate`` (null breaks it)."""
-    return F.count_if(~F.coalesce(predicate, F.lit(False)))
-
 
 @dataclass(frozen=True)
 class Check:

@@ -53,7 +53,8 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "files", star
     settings (``kafka.bootstrap.servers`` ...); ``starting`` is ``earliest`` or ``latest``
     for a new consumer group, whose progress then lives in its checkpoint.
     ``fmt="files"``: ``source`` is a folder (or one file) of Parquet files in topic layout;
-    files are taken in arrival order, at most ``max_per_trigger`` per micro-batch.
+    files are taken in arrival order, at most ``max_per_trigger`` per micro-batch. A new
+    group on a file-backed topic always starts at its first file.
     """
     use_utc(spark)
     if fmt == "kafka":
@@ -63,6 +64,8 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "files", star
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return normalize(reader.load())
+    if starting != "earliest":
+        raise ValueError("a file-backed topic can only be read from its earliest file")
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)

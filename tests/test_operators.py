@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,3 +151,18 @@ def test_clean_trips_counts_in_one_pass(spark):
 def test_nan_to_null(spark):
     df = spark.createDataFrame([(float("nan"), 1)], "x double, y int")
     assert cleaning.nan_to_null(df).first().x is None
+
+
+def test_cut_lineage_uses_the_shared_checkpoint_folder(spark):
+    from ridelake.workspace import cut_lineage
+    df = spark.range(100).withColumn("x", F.col("id") * 2)
+    out = cut_lineage(df)
+    assert out.count() == 100
+    assert spark.sparkContext.getCheckpointDir()
+
+
+def test_period_label(spark):
+    from ridelake.functions.expressions import period_label
+    df = spark.createDataFrame([(2020, 3)], "y int, m int")
+    assert df.select(period_label(F.col("y"), F.col("m"))).first()[0] == "2020-03"
+    assert df.select(period_label(2021, 12)).first()[0] == "2021-12"

@@ -12,7 +12,7 @@ import pytest
 from compare import assert_same_rows, duck, rows_from_duck, rows_from_spark
 from ridelake.streaming import jobs, rides
 from ridelake.streaming.sql import query_sql
-from ridelake.streaming.topic import TOPIC_SCHEMA, read_topic_stream, run_to_end
+from ridelake.streaming.topic import TOPIC_SCHEMA, read_topic_stream
 
 WITH_SQL = {
     "ride_consume": "ride_consume", "ride_resume": "ride_consume", "ride_stream_to_lake": "ride_stream_to_lake",
