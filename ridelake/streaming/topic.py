@@ -78,7 +78,7 @@ def read_topic_batch(spark: SparkSession, source: str) -> DataFrame:
     return normalize(spark.read.schema(TOPIC_SCHEMA).parquet(source))
 
 
-def run_to_end(writer, checkpoint: str, once: bool = False, poll_seconds: float = 0.2):
+def run_to_end(writer, checkpoint: str, once: bool = False, poll_seconds: float = 0.05):
     """Start a streaming write with its checkpoint, process what is available, and wait.
 
     ``once=True`` stops the query as soon as its first micro-batch has committed, as a
