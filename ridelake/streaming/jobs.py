@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ridelake.sources.tables import table_path
 from ridelake.streaming import rides
-from ridelake.streaming.topic import read_topic_batch, read_topic_stream, run_to_end
+from ridelake.streaming.topic import publish_stream, read_topic_batch, read_topic_stream, run_to_end
 from ridelake.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -95,8 +95,8 @@ def ride_branch(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace.for_run(spark, "ride_branch")
     out = ws.path("topics", "branched")
     branched = rides.branch_by_amount(read_topic_stream(spark, ride_topic(folder)))
-    land(branched, out, ws.path("checkpoints", "branch"), ["target_topic"])
-    return spark.read.parquet(out).select("partition", "offset", "target_topic", "key", "value")
+    publish_stream(branched.withColumnRenamed("target_topic", "topic"), out, ws.path("checkpoints", "branch"))
+    return spark.read.parquet(out).select("partition", "offset", F.col("topic").alias("target_topic"), "key", "value")
 
 
 def ride_payment_enrich(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,8 +227,8 @@ def ride_schema_migrate(spark: SparkSession, folder: str) -> DataFrame:
     valid = decoded_valid_messages(read_topic_stream(spark, ride_topic(folder)))
     migrated = rides.migrate(valid, rides.RIDE_SCHEMA, RIDE_SCHEMA_V2, {"currency": "USD", "schema_version": 2},
                              MIGRATED_TOPIC)
-    land(migrated, out, ws.path("checkpoints", "migrate"))
-    return spark.read.parquet(out)
+    publish_stream(migrated, out, ws.path("checkpoints", "migrate"))
+    return spark.read.parquet(out).select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
 def ride_publish(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,3 +95,22 @@ def run_to_end(writer, checkpoint: str, once: bool = False, poll_seconds: float
         query.awaitTermination(poll_seconds)
     query.stop()
     return query
+
+
+def publish_stream(df: DataFrame, target: str, checkpoint: str, fmt: str = "files",
+                   options: dict[str, str] | None = None, once: bool = False):
+    """Publish a stream of messages (``key``, ``value`` and optionally a per-row ``topic``).
+
+    ``fmt="kafka"``: ``target`` is the default topic and ``options`` the broker settings;
+    rows with a ``topic`` column go to that topic. ``fmt="files"``: ``target`` is the folder of a
+    file-backed topic, one sub-folder per topic, written through the exactly-once file sink.
+    """
+    if fmt == "kafka":
+        writer = df.writeStream.format("kafka").option("topic", target)
+        for k, v in (options or {}).items():
+            writer = writer.option(k, v)
+        return run_to_end(writer, checkpoint, once)
+    writer = df.writeStream.format("parquet").option("path", target).outputMode("append")
+    if "topic" in df.columns:
+        writer = writer.partitionBy("topic")
+    return run_to_end(writer, checkpoint, once)

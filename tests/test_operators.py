@@ -166,3 +166,15 @@ def test_period_label(spark):
     df = spark.createDataFrame([(2020, 3)], "y int, m int")
     assert df.select(period_label(F.col("y"), F.col("m"))).first()[0] == "2020-03"
     assert df.select(period_label(2021, 12)).first()[0] == "2021-12"
+
+
+def test_hot_key_is_reduced_before_the_shuffle(spark):
+    # A third of the rows share one key; each map task keeps one row of it before the exchange.
+    rows = [(0, i % 7, float(i)) for i in range(3000)] + [(k, 1, float(k)) for k in range(1, 6001)]
+    df = spark.createDataFrame(rows, "k int, a int, v double").repartition(8)
+    out = windows.dedup_by_key(df, ["k"])
+    got = {r.k: (r.a, r.v) for r in out.collect()}
+    assert len(got) == 6001 and got[0] == (0, 0.0)
+    plan = plan_text(out)
+    partial = plan.find("WindowGroupLimit")
+    assert partial != -1 and "Partial" in plan and "Final" in plan
