@@ -32,7 +32,7 @@ def build_models_with_tests(spark: SparkSession, folder: str) -> DataFrame:
     seed = models.zone_seed()
     stg_green = models.stg_green()
     models.fact_trips()
-    revenue = models.monthly_zone_revenue()
+    revenue = models.monthly_zone_revenue(fail_on_null_total=False)
     checks = [
         (Check("unique", "stg_green", "trip_id"), stg_green),
         (Check("not_null", "stg_green", "trip_id"), stg_green),
@@ -42,9 +42,11 @@ def build_models_with_tests(spark: SparkSession, folder: str) -> DataFrame:
         (Check("not_null", "monthly_zone_revenue", "revenue_monthly_total_amount", severity="error"), revenue),
     ]
     results = materialize(run_checks(checks), "table", models.workspace.table("data_test_results"))
-    failed = results.where(F.col("status") == "error").select("test_name").limit(20).collect()
+    failed = results.where(F.col("status") == "error").select("test_name", "failures").limit(20).collect()
     if failed:
-        raise DataTestError("error-severity data tests failed: " + ", ".join(r.test_name for r in failed))
+        raise DataTestError("error-severity data tests failed (results in "
+                            f"{models.workspace.table('data_test_results')}): "
+                            + ", ".join(f"{r.test_name} ({r.failures} rows)" for r in failed))
     return results
 
 

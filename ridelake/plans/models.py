@@ -64,9 +64,9 @@ class TripModels:
         return self._cached("fact_fhv_trips", lambda: fact_models.fact_fhv_trips(
             self.stg_fhv(), self.dim_zones()), "table")
 
-    def monthly_zone_revenue(self) -> DataFrame:
+    def monthly_zone_revenue(self, fail_on_null_total: bool = True) -> DataFrame:
         return self._cached("monthly_zone_revenue",
-                            lambda: revenue.monthly_zone_revenue(self.fact_trips()), "table")
+                            lambda: revenue.monthly_zone_revenue(self.fact_trips(), fail_on_null_total), "table")
 
 
 def stg_green(spark: SparkSession, folder: str) -> DataFrame:

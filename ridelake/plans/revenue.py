@@ -38,8 +38,12 @@ def require_not_null(column: str, message: str):
     return F.when(F.col(column).isNull(), F.raise_error(F.lit(message))).otherwise(F.col(column))
 
 
-def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
-    """Monthly revenue per pickup zone name and service; zones sharing a name merge."""
+def monthly_zone_revenue(facts: DataFrame, fail_on_null_total: bool = True) -> DataFrame:
+    """Monthly revenue per pickup zone name and service; zones sharing a name merge.
+
+    By default the job fails when a group's total is null (every total in it was missing
+    or NaN); a model build that runs its own data tests afterwards turns the check off.
+    """
     aggs = [F.sum(m).alias(_measure_name(m)) for m in ZONE_REVENUE_MEASURES]
     aggs += [
         F.count("trip_id").alias("total_monthly_trips"),
@@ -51,6 +55,8 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
                          month_start("pickup_datetime").alias("revenue_month"),
                          F.col("service_type"))
            .agg(*aggs))
+    if not fail_on_null_total:
+        return out
     check = require_not_null("revenue_monthly_total_amount",
                              "monthly_zone_revenue: revenue_monthly_total_amount is null")
     return out.withColumn("revenue_monthly_total_amount", check)

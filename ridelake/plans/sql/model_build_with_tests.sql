@@ -17,5 +17,8 @@ SELECT 'accepted_values_stg_green_payment_type', 'stg_green', 'payment_type', 'w
   (SELECT count(*) FROM stg_green WHERE payment_type IS NOT NULL AND payment_type NOT IN (1, 2, 3, 4, 5, 6))
 UNION ALL
 SELECT 'not_null_monthly_zone_revenue_revenue_monthly_total_amount', 'monthly_zone_revenue',
-  'revenue_monthly_total_amount', 'error', 0
+  'revenue_monthly_total_amount', 'error',
+  (SELECT count(*) FROM (SELECT sum(total_amount) AS total FROM fact_trips
+                         GROUP BY pickup_zone, date_trunc('month', pickup_datetime), service_type)
+   WHERE total IS NULL)
 )
