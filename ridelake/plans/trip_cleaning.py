@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.operators.cleaning import impute_median, normalize_names
+from ridelake.session import ship_package
 from ridelake.sources.tables import read_table
 
 # Relative error target of the distinct-count sketch (HyperLogLog++), and rank accuracy of the quantile sketch.
@@ -70,6 +71,7 @@ def score_in_batches(df: DataFrame, model: Callable[[pd.DataFrame], pd.Series],
     Only the ``keep`` columns travel to Python, and a batch is bounded by
     ``spark.sql.execution.arrow.maxRecordsPerBatch``, never a whole partition.
     """
+    ship_package(df.sparkSession)
     selected = df.select(*keep)
     schema = T.StructType(selected.schema.fields + [T.StructField(output, output_type, True)])
 

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from ridelake.session import ship_package
+
 Fetch = Callable[[int], Sequence]
 
 _counter = itertools.count()
@@ -50,6 +52,7 @@ class _PagedReader(DataSourceReader):
 
 def paged_source(spark: SparkSession, fetch: Fetch, schema: T.StructType, partitions: int = 8) -> DataFrame:
     """A DataFrame over all records of a paged source, read in parallel by page stride."""
+    ship_package(spark)
     name = f"ridelake_paged_{next(_counter)}"
 
     class PagedSource(DataSource):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.functions.expressions import PAYMENT_TYPES
+from ridelake.session import ship_package
 
 RIDE_SCHEMA = T.StructType([
     T.StructField("vendorId", T.IntegerType()),
@@ -213,6 +214,7 @@ def drop_resent(messages: DataFrame, within_seconds: int = 3600, buckets: int =
     within the last interval of message time, pruned as the watermark passes, so state
     stays bounded by one interval of messages. Python runs once per group and micro-batch.
     """
+    ship_package(messages.sparkSession)
     window_us = within_seconds * 1_000_000
     bucket = F.pmod(F.xxhash64("key", "value"), F.lit(buckets))
     return (messages.withWatermark("timestamp", f"{within_seconds} seconds")
