@@ -220,11 +220,15 @@ def explainer(trained: TrainedTipModel) -> Explainer:
         position += len(labels)
     if position != len(coefficients):
         raise ValueError(f"model has {len(coefficients)} weights, expected {position}")
-    total = trained.train_rows.count()
-    level_mean = {}
-    for c in CATEGORICAL:
-        counts = trained.train_rows.groupBy(c).count().where(F.col(c).isNotNull()).collect()
-        level_mean[c] = sum(level_weights[c].get(r[c], 0.0) * r["count"] for r in counts) / total
+    # Level frequencies of all categorical features in one aggregate (at most one row per level).
+    levels = trained.train_rows.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("level")) for c in CATEGORICAL])).alias("x"))
+    counts = levels.groupBy("x.feature", "x.level").count().collect()
+    totals = {c: sum(r["count"] for r in counts if r.feature == c) for c in CATEGORICAL}
+    level_mean = {c: 0.0 for c in CATEGORICAL}
+    for r in counts:
+        if r.level is not None and totals[r.feature]:
+            level_mean[r.feature] += level_weights[r.feature].get(r.level, 0.0) * r["count"] / totals[r.feature]
     return Explainer(lr.intercept, numeric_weights, numeric_means, level_weights, level_mean)
 
 
