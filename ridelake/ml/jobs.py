@@ -18,6 +18,7 @@ def build_features(spark: SparkSession, folder: str, ws: Workspace) -> DataFrame
 
 
 def tip_model_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The tip model's feature table from yellow trips with a non-zero fare."""
     return build_features(spark, folder, Workspace.for_run(spark, "tip_model_features"))
 
 
@@ -30,31 +31,37 @@ def _trained(spark: SparkSession, folder: str, job: str) -> tuple[Workspace, Dat
 
 
 def tip_model_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the tip model and report error and fit on its train and evaluation splits."""
     _, _, trained = _trained(spark, folder, "tip_model_train")
     return tm.split_report(trained)
 
 
 def tip_model_feature_info(spark: SparkSession, folder: str) -> DataFrame:
+    """Range, centre, spread, categories and nulls of each tip model feature."""
     ws = Workspace.for_run(spark, "tip_model_feature_info")
     return tm.feature_info(tm.training_rows(build_features(spark, folder, ws)))
 
 
 def tip_model_evaluate(spark: SparkSession, folder: str) -> DataFrame:
+    """Regression metrics of the trained tip model over the feature table."""
     _, features, trained = _trained(spark, folder, "tip_model_evaluate")
     return tm.evaluate(tm.predict(trained.model, tm.training_rows(features)))
 
 
 def tip_model_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table with the tip model's prediction."""
     _, features, trained = _trained(spark, folder, "tip_model_predict")
     return tm.predict(trained.model, tm.training_rows(features))
 
 
 def tip_model_explain(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions with their baseline and the three features that moved each most."""
     _, features, trained = _trained(spark, folder, "tip_model_explain")
     return tm.explain(trained, tm.training_rows(features))
 
 
 def tip_model_tune(spark: SparkSession, folder: str) -> DataFrame:
+    """Five regularization trials, two at a time, with the best marked."""
     ws = Workspace.for_run(spark, "tip_model_tune")
     table, best = tm.tune(build_features(spark, folder, ws))
     best.write().overwrite().save(ws.path("models", "tip_model_best"))

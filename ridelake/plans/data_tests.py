@@ -28,6 +28,7 @@ class DataTestError(RuntimeError):
 
 
 def build_models_with_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Build seed, staging, fact and revenue models, run their data tests, fail on an error-severity failure."""
     models = TripModels.for_run(spark, folder, "model_build_with_tests")
     seed = models.zone_seed()
     stg_green = models.stg_green()

@@ -26,6 +26,7 @@ def license_monthly_trips(hvfhv: DataFrame) -> DataFrame:
 
 
 def hvfhv_monthly_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly high-volume for-hire trips per license."""
     return license_monthly_trips(read_table(spark, folder, "hvfhv_trips"))
 
 
@@ -43,6 +44,7 @@ def base_monthly_trips(fhv: DataFrame) -> DataFrame:
 
 
 def fhv_base_monthly_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly for-hire trips per normalized dispatching base."""
     return base_monthly_trips(read_table(spark, folder, "fhv_trips"))
 
 
@@ -54,6 +56,7 @@ def borough_flows(facts: DataFrame) -> DataFrame:
 
 
 def borough_flows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue per service, month and borough pair of the trip fact table."""
     return borough_flows(TripModels.for_run(spark, folder, "borough_flows").fact_trips())
 
 
@@ -79,6 +82,7 @@ def trip_anomalies(trips: DataFrame, service: str, pickup: str, dropoff: str) ->
 
 
 def trip_anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of dirty raw yellow and green trips by kind."""
     yellow = trip_anomalies(read_table(spark, folder, "yellow_trips"), "yellow",
                             "tpep_pickup_datetime", "tpep_dropoff_datetime")
     green = trip_anomalies(read_table(spark, folder, "green_trips"), "green",

@@ -51,6 +51,7 @@ FIRST_RUN_BEFORE = dt.datetime(2020, 7, 1)
 
 
 def fact_trips_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip fact table built from trips before July 2020, then extended with newer trips only."""
     models = TripModels.for_run(spark, folder, "fact_trips_incremental")
     name, root = models.workspace.table("fact_trips"), models.workspace.path("fact_trips")
     run_increment(models, name, root, before=FIRST_RUN_BEFORE)

@@ -70,28 +70,35 @@ class TripModels:
 
 
 def stg_green(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged green trips (one per vendor and pickup time, typed, keyed), stored as a view."""
     return TripModels.for_run(spark, folder, "stg_green").stg_green()
 
 
 def stg_yellow(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged yellow trips, with constant trip type and e-hail fee, stored as a view."""
     return TripModels.for_run(spark, folder, "stg_yellow").stg_yellow()
 
 
 def stg_fhv(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged for-hire trips picked up in 2019 with conformed names and types, stored as a view."""
     return TripModels.for_run(spark, folder, "stg_fhv").stg_fhv()
 
 
 def dim_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone dimension from the seed, Boro service zones renamed Green, stored as a table."""
     return TripModels.for_run(spark, folder, "dim_zones").dim_zones()
 
 
 def fact_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Green and yellow trips whose two zones are known, with zone names, stored as a table."""
     return TripModels.for_run(spark, folder, "fact_trips").fact_trips()
 
 
 def fact_fhv_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """2019 for-hire trips whose two zones are known, with zone names, stored as a table."""
     return TripModels.for_run(spark, folder, "fact_fhv_trips").fact_fhv_trips()
 
 
 def monthly_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per pickup zone name and service, stored as a table; fails on a null total."""
     return TripModels.for_run(spark, folder, "monthly_zone_revenue").monthly_zone_revenue()

@@ -36,6 +36,7 @@ def monthly_revenue_report_to_table(spark: SparkSession, green_input: str, yello
 
 
 def monthly_revenue_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per pickup zone id and service from raw trips, into a warehouse table."""
     ws = Workspace.for_run(spark, "monthly_revenue_report")
     return monthly_revenue_report_to_table(spark, table_path(folder, "green_trips"),
                                            table_path(folder, "yellow_trips"),
@@ -52,12 +53,14 @@ def hourly_zone_revenue_to_lake(spark: SparkSession, green_input: str, output: s
 
 
 def hourly_zone_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly green revenue per zone from 2020 on, written as 20 Parquet files."""
     ws = Workspace.for_run(spark, "hourly_zone_revenue")
     return hourly_zone_revenue_to_lake(spark, table_path(folder, "green_trips"),
                                        ws.path("report", "revenue", "green"))
 
 
 def service_revenue_compare_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Green and yellow hourly revenue side by side per zone, with the zone's names."""
     green = read_table(spark, folder, "green_trips")
     yellow = read_table(spark, folder, "yellow_trips")
     zones = read_table(spark, folder, "taxi_zones")
@@ -82,6 +85,7 @@ def service_monthly_trips(facts: Sequence[DataFrame]) -> DataFrame:
 
 
 def service_monthly_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trips of green, yellow and for-hire facts, marking each month's busiest service."""
     models = TripModels.for_run(spark, folder, "service_monthly_trips")
     return service_monthly_trips([models.fact_trips(), models.fact_fhv_trips()])
 
@@ -123,6 +127,7 @@ def dashboard_tiles(facts: DataFrame, first_day: dt.date | None = None, last_day
 
 
 def dashboard_tiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip dashboard's tiles over the fact table, without filters."""
     models = TripModels.for_run(spark, folder, "dashboard_tiles")
     return dashboard_tiles(models.fact_trips())
 

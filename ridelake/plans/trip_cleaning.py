@@ -26,10 +26,12 @@ APPROX_QUANTILE_ACCURACY = 10_000
 
 
 def impute_median_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Green trips with each numeric column's nulls filled by its upper median."""
     return impute_median(read_table(spark, folder, "green_trips"))
 
 
 def normalize_column_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow trips with safe, lower-case column names."""
     return normalize_names(read_table(spark, folder, "yellow_trips"))
 
 
@@ -44,6 +46,7 @@ def approx_zone_stats(trips: DataFrame, zone: str = "PULocationID", other_zone:
 
 
 def approx_zone_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct drop-off zones and median distance per pickup zone of yellow trips."""
     return approx_zone_stats(read_table(spark, folder, "yellow_trips"))
 
 
@@ -56,6 +59,7 @@ def preview_rows(df: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def preview_rows_job(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """Any 100 yellow trips, as a capped test run reads."""
     return preview_rows(read_table(spark, folder, "yellow_trips"), n)
 
 
@@ -83,6 +87,7 @@ def score_in_batches(df: DataFrame, model: Callable[[pd.DataFrame], pd.Series],
 
 
 def batch_score_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Green trips scored batch by batch with the stand-in duration model."""
     green = read_table(spark, folder, "green_trips")
     keep = ["VendorID", "lpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance"]
     return score_in_batches(green, distance_times_five, keep, "predicted_duration")

@@ -112,17 +112,20 @@ TIP_PICKUP_ZONE_ID = 74
 
 
 def trips_on_day_job(spark: SparkSession, folder: str, day=QUESTION_DAY) -> DataFrame:
+    """Green trips starting on 2019-09-18, and those also ending on it."""
     green = read_table(spark, folder, "green_trips")
     return trips_on_day(green, "lpep_pickup_datetime", "lpep_dropoff_datetime", as_date(day))
 
 
 def longest_distance_by_day_job(spark: SparkSession, folder: str, days=SEPTEMBER_2019) -> DataFrame:
+    """Longest green trip per pickup day of September 2019, longest first."""
     green = read_table(spark, folder, "green_trips")
     return longest_distance_by_day(green, "lpep_pickup_datetime", *days)
 
 
 def top_boroughs_job(spark: SparkSession, folder: str, day=QUESTION_DAY,
                      threshold: float = TOP_BOROUGH_THRESHOLD) -> DataFrame:
+    """Known pickup boroughs whose green revenue on one day exceeds a threshold."""
     green = read_table(spark, folder, "green_trips")
     zones = read_table(spark, folder, "taxi_zones")
     return top_boroughs(green, zones, "lpep_pickup_datetime", day, threshold)
@@ -130,29 +133,35 @@ def top_boroughs_job(spark: SparkSession, folder: str, day=QUESTION_DAY,
 
 def largest_tip_by_dropoff_job(spark: SparkSession, folder: str, zone_id: int = TIP_PICKUP_ZONE_ID,
                                days=SEPTEMBER_2019) -> DataFrame:
+    """Largest green tip per drop-off zone for pickups in one zone name during September 2019."""
     green = read_table(spark, folder, "green_trips")
     zones = read_table(spark, folder, "taxi_zones")
     return largest_tip_by_dropoff(green, zones, "lpep_pickup_datetime", zone_id, *days)
 
 
 def longest_duration_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five pickup days with the longest for-hire trip, in hours."""
     fhv = read_table(spark, folder, "fhv_trips")
     return longest_duration_by_day(fhv, "pickup_datetime", "dropOff_datetime")
 
 
 def least_frequent_zones_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five pickup zone names with the fewest for-hire pickups."""
     fhv = read_table(spark, folder, "fhv_trips")
     zones = read_table(spark, folder, "taxi_zones")
     return least_frequent_zones(fhv, zones)
 
 
 def base_id_code_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each for-hire trip with the coded identifier of its dispatching base."""
     return base_id_code(read_table(spark, folder, "fhv_trips"))
 
 
 def trip_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All green trips and those with a zero fare."""
     return trip_counts(read_table(spark, folder, "green_trips"))
 
 
 def distinct_pickup_zones_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct pickup zone ids of green trips."""
     return distinct_pickup_zones(read_table(spark, folder, "green_trips"))

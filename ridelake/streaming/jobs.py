@@ -58,6 +58,7 @@ def consume(spark: SparkSession, topic: str, ws: Workspace, group: str = "rides"
 
 
 def ride_consume(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid ride messages landed from the topic exactly once; invalid ones kept apart with a reason."""
     ws = Workspace.for_run(spark, "ride_consume")
     valid_path, _ = consume(spark, ride_topic(folder), ws)
     return spark.read.parquet(valid_path).select(*rides.RIDE_COLUMNS)
@@ -84,6 +85,7 @@ def stream_to_lake(spark: SparkSession, topic: str, ws: Workspace, once: bool =
 
 
 def ride_stream_to_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid ride messages landed in a lake folder by message date across a stop and restart."""
     ws = Workspace.for_run(spark, "ride_stream_to_lake")
     stream_to_lake(spark, ride_topic(folder), ws, once=True)
     lake_path, _ = stream_to_lake(spark, ride_topic(folder), ws)
@@ -92,6 +94,7 @@ def ride_stream_to_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ride_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid ride messages forwarded unchanged to the high- or low-amount topic."""
     ws = Workspace.for_run(spark, "ride_branch")
     out = ws.path("topics", "branched")
     branched = rides.branch_by_amount(read_topic_stream(spark, ride_topic(folder)))
@@ -100,6 +103,7 @@ def ride_branch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ride_payment_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid rides with the name of their payment type."""
     ws = Workspace.for_run(spark, "ride_payment_enrich")
     out = ws.path("sink", "enriched")
     stream = rides.valid_rides(read_topic_stream(spark, ride_topic(folder)))
@@ -108,6 +112,7 @@ def ride_payment_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vendor_ride_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of valid rides per vendor."""
     ws = Workspace.for_run(spark, "vendor_ride_count")
     out = ws.path("state", "vendor_counts")
     counts = rides.vendor_counts(rides.valid_rides(read_topic_stream(spark, ride_topic(folder))))
@@ -116,6 +121,7 @@ def vendor_ride_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vendor_ride_tumbling(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid rides per vendor in one-minute windows, window state dropped an hour behind."""
     ws = Workspace.for_run(spark, "vendor_ride_tumbling")
     out = ws.path("state", "tumbling")
     stream = rides.valid_rides(read_topic_stream(spark, ride_topic(folder)))
@@ -125,6 +131,7 @@ def vendor_ride_tumbling(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vendor_ride_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid rides per vendor in ten-minute windows sliding by five minutes."""
     ws = Workspace.for_run(spark, "vendor_ride_sliding")
     out = ws.path("state", "sliding")
     stream = rides.valid_rides(read_topic_stream(spark, ride_topic(folder)))
@@ -142,6 +149,7 @@ def vendor_ride_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_ride_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor's most recent valid ride, as a changelog table."""
     ws = Workspace.for_run(spark, "latest_ride_by_vendor")
     out = ws.path("state", "latest")
     stream = rides.valid_rides(read_topic_stream(spark, ride_topic(folder)))
@@ -151,6 +159,7 @@ def latest_ride_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ride_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Ride messages without the copies re-sent within an hour of a kept one."""
     ws = Workspace.for_run(spark, "ride_dedup")
     out = ws.path("sink", "deduplicated")
     land(rides.drop_resent(read_topic_stream(spark, ride_topic(folder))), out, ws.path("checkpoints", "dedup"))
