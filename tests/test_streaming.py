@@ -146,3 +146,15 @@ def test_exact_sessions_on_bucket_edges(spark):
     got = sorted((r.session_start, r.session_end, r.rides) for r in rides.sessions(df, 300).collect())
     five = dt.timedelta(minutes=5)
     assert got == [(times[0], times[1] + five, 2), (times[2], times[2] + five, 1), (times[3], times[3] + five, 1)]
+
+
+def test_live_sessions_close_with_the_watermark(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    # Made-up ride messages: two close together, one after a long gap, then a late-closing far message.
+    for offset, minute in ((0, 0), (1, 3), (2, 20), (3, 59)):
+        _write_topic(spark, topic, [_msg(offset, minute)])
+    stream = rides.valid_rides(read_topic_stream(spark, topic, max_per_trigger=1))
+    out = str(tmp_path / "sessions")
+    jobs.land(rides.stream_sessions(stream, "5 minutes", "10 minutes"), out, str(tmp_path / "ck"))
+    got = sorted((r.session_start.minute, r.session_end.minute, r.rides) for r in spark.read.parquet(out).collect())
+    assert got == [(0, 8, 2), (20, 25, 1)]
