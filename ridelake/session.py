@@ -15,6 +15,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from ridelake.workspace import work_root
+
 PACKAGE_DIR = Path(__file__).resolve().parent
 _shipped: set[tuple[int, str]] = set()
 
@@ -65,12 +67,15 @@ def ship_package(spark: SparkSession) -> None:
     functions that live in this package; the package is zipped into the shared work folder
     and added to the session's Python files, as ``--py-files`` would.
     """
-    from ridelake.workspace import work_root
+    root = work_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # A cluster with a remote shared folder ships code with --py-files at submit time.
+        return
     data, digest = _package_zip()
     key = (id(spark.sparkContext), digest)
     if key in _shipped:
         return
-    folder = Path(work_root(spark).removeprefix("file:")) / "pyfiles"
+    folder = Path(root.removeprefix("file:")) / "pyfiles"
     target = folder / f"ridelake-{digest}.zip"
     if not target.exists():
         folder.mkdir(parents=True, exist_ok=True)
