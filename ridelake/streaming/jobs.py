@@ -250,3 +250,15 @@ def ride_publish(spark: SparkSession, folder: str) -> DataFrame:
     rides.publish_rows(observed).write.parquet(out)
     log.info("ride_publish: %s rows not sent", observation.get["not_sent"])
     return spark.read.parquet(out)
+
+
+def ride_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid ride messages per message date and reason, kept current as the topic grows."""
+    ws = Workspace.for_run(spark, "ride_reject_reasons")
+    out = ws.path("state", "reject_reasons")
+    decoded = rides.decode(read_topic_stream(spark, ride_topic(folder)))
+    counts = (decoded.where(F.col("reason").isNotNull())
+              .groupBy(F.to_date("timestamp").alias("message_date"), "reason")
+              .agg(F.count(F.lit(1)).alias("messages")))
+    changelog(counts, out, ws.path("checkpoints", "reasons"))
+    return current(spark, out, ["message_date", "reason"], ["messages"])

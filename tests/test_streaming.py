@@ -158,3 +158,15 @@ def test_live_sessions_close_with_the_watermark(spark, tmp_path):
     jobs.land(rides.stream_sessions(stream, "5 minutes", "10 minutes"), out, str(tmp_path / "ck"))
     got = sorted((r.session_start.minute, r.session_end.minute, r.rides) for r in spark.read.parquet(out).collect())
     assert got == [(0, 8, 2), (20, 25, 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_reject_reasons_cover_every_invalid_message(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    rows = jobs.ride_reject_reasons(spark, path).collect()
+    con = duck(path)
+    total = con.execute("SELECT count(*) FROM ride_messages").fetchall()[0][0]
+    valid = rows_from_duck(con, query_sql("ride_consume"))
+    assert sum(r.messages for r in rows) == total - len(valid)
+    assert all(r.reason for r in rows)
+    assert len({(r.message_date, r.reason) for r in rows}) == len(rows)
