@@ -205,21 +205,18 @@ def _keep_first_in_interval(window_us: int):
     return step
 
 
-def drop_resent(messages: DataFrame, within_seconds: int = 3600, buckets: int | None = None) -> DataFrame:
+def drop_resent(messages: DataFrame, within_seconds: int = 3600, buckets: int = DEDUP_BUCKETS) -> DataFrame:
     """Drop messages whose identical copy (same key and value bytes) was kept at most ``within`` before.
 
     Taken by message time, then partition and offset: a copy at most ``within`` after the
     last kept copy is dropped, a later one is kept and starts a new interval. Identities
-    are hashed into ``buckets`` state groups (by default four per shuffle partition, at least
-    256); each group's state lists the identities kept
+    are hashed into ``buckets`` state groups (raise it for large clusters; like the partition
+    count of any stateful query it must stay the same for one checkpoint); each group's state
+    lists the identities kept
     within the last interval of message time, pruned as the watermark passes, so state
     stays bounded by one interval of messages. Python runs once per group and micro-batch.
     """
-    spark = messages.sparkSession
-    ship_package(spark)
-    if buckets is None:
-        # Enough state groups to keep every shuffle partition of the stateful step busy.
-        buckets = max(DEDUP_BUCKETS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ship_package(messages.sparkSession)
     window_us = within_seconds * 1_000_000
     bucket = F.pmod(F.xxhash64("key", "value"), F.lit(buckets))
     return (messages.withWatermark("timestamp", f"{within_seconds} seconds")
