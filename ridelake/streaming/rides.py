@@ -211,10 +211,10 @@ def drop_resent(messages: DataFrame, within_seconds: int = 3600, buckets: int =
     Taken by message time, then partition and offset: a copy at most ``within`` after the
     last kept copy is dropped, a later one is kept and starts a new interval. Identities
     are hashed into ``buckets`` state groups (raise it for large clusters; like the partition
-    count of any stateful query it must stay the same for one checkpoint); each group's state
-    lists the identities kept
-    within the last interval of message time, pruned as the watermark passes, so state
-    stays bounded by one interval of messages. Python runs once per group and micro-batch.
+    count of any stateful query it must stay the same for one checkpoint). Each group's state
+    lists the identities kept within the last interval of message time, pruned as the
+    watermark passes, so state stays bounded by one interval of messages. Python runs once
+    per group and micro-batch.
     """
     ship_package(messages.sparkSession)
     window_us = within_seconds * 1_000_000
