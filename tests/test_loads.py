@@ -92,7 +92,8 @@ def test_booking_merge_and_incremental(spark, request, folder):
 
 
 def test_booking_children_follow_latest_version(spark):
-    # Made-up booking lines for the test: one booking, then a revision dropping a passenger.
+    # Made-up booking lines for the test: one booking, a blank line, a deliberately truncated line,
+    # then a revision of the booking that drops a passenger.
     first = {"record_hash": "a" * 32, "Payment": {"status": "booked"},
              "passengers": [{"name": "x", "rating": 4.9}, {"name": "y", "rating": 3.9}], "Stops": [{"lon": 1.0, "lat": 2.0}]}
     second = dict(first, Payment={"status": "cancelled"}, passengers=[{"name": "x", "rating": 4.4}])

@@ -97,6 +97,7 @@ def test_sql_macro_matches_column_function(spark):
 
 def test_read_jsonl_skips_blank_lines(spark, tmp_path):
     path = tmp_path / "x.jsonl"
+    # Made-up lines for the test: two records, a blank line and a deliberately truncated record.
     path.write_text('{"a": 1}\n\n{"a": 2}\n{"a": \n')
     df = files.read_jsonl(spark, str(path), "a long, _corrupt_record string")
     rows = df.collect()

@@ -111,6 +111,7 @@ def test_resume_after_stop_reads_each_message_once(spark, tmp_path):
     valid_path, reject_path = jobs.consume(spark, topic, ws, group="g", max_per_trigger=1)
     got = spark.read.parquet(valid_path)
     assert got.count() == 15 and got.select("partition", "offset").distinct().count() == 15
+    # A made-up valid ride and a made-up invalid one (vendorId sent as text).
     _write_topic(spark, topic, [_msg(100, 50), (b"{}", b'{"vendorId": "1"}', "rides.test", 0, 101,
                                                  dt.datetime(2020, 3, 1, 0, 51), 0)])
     jobs.consume(spark, topic, ws, group="g", max_per_trigger=1)
