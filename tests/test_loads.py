@@ -6,6 +6,7 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck, rows_from_duck, rows_from_spark
 from ridelake.operators import loading
@@ -101,7 +102,7 @@ def test_booking_children_follow_latest_version(spark):
         [("f1", 1, json.dumps(first), "2020-01-01 00:00:00"), ("f1", 2, "", "2020-01-01 00:00:00"),
          ("f1", 3, '{"record_hash": "b', "2020-01-01 00:00:00"), ("f2", 1, json.dumps(second), "2020-01-02 00:00:00")],
         "file_name string, line_no long, line string, received_at string",
-    ).withColumn("received_at", __import__("pyspark.sql.functions", fromlist=["x"]).to_timestamp_ntz("received_at"))
+    ).withColumn("received_at", F.to_timestamp_ntz("received_at"))
     parsed = bookings.parse_lines(lines)
     assert parsed.rejects.count() == 1 and parsed.parents.count() == 2
     latest = bookings.latest_versions(parsed)
