@@ -179,3 +179,41 @@ def test_hot_key_is_reduced_before_the_shuffle(spark):
     plan = plan_text(out)
     partial = plan.find("WindowGroupLimit")
     assert partial != -1 and "Partial" in plan and "Final" in plan
+
+
+def test_small_report_is_one_file(spark, tmp_path):
+    import os
+    df = spark.range(0, 50, numPartitions=5).withColumn("v", F.col("id") * 2)
+    out = str(tmp_path / "report")
+    tables.write_small_report(df, out, fmt="csv")
+    parts = [n for n in os.listdir(out) if n.startswith("part-")]
+    assert len(parts) == 1
+    assert spark.read.option("header", True).csv(out).count() == 50
+
+
+def test_csv_by_header_name(spark, tmp_path):
+    path = tmp_path / "trips.csv"
+    path.write_text("B,A,T\n2,x,2019-01-01 10:00:00\n,y,\n")
+    df = files.read_csv_by_name(spark, str(path), {"B": "int", "T": "timestamp_ntz"})
+    rows = df.collect()
+    assert df.columns == ["B", "A", "T"] and dict(df.dtypes)["T"] == "timestamp_ntz"
+    assert rows[0].B == 2 and rows[1].B is None and rows[1].T is None
+    with pytest.raises(ValueError):
+        files.read_csv_by_name(spark, str(path), {"VendorId": "int"})
+
+
+def test_conform_periods_casts_each_file_and_warns_on_gaps(spark, tmp_path):
+    from ridelake.plans import lake_jobs
+    config = {"PUlocationID": ("pu_location_id", "bigint"), "pickup_datetime": ("pickup_datetime", "timestamp_ntz")}
+    # Two months whose files disagree on the id type; a third month has no file.
+    january = spark.createDataFrame([(1, dt.datetime(2019, 1, 5))], "PUlocationID int, pickup_datetime timestamp_ntz")
+    january.write.parquet(str(tmp_path / "src" / "2019-01"))
+    february = spark.createDataFrame([(2.0, dt.datetime(2019, 2, 5))],
+                                     "PUlocationID double, pickup_datetime timestamp_ntz")
+    february.write.parquet(str(tmp_path / "src" / "2019-02"))
+    template = str(tmp_path / "src") + "/{year:04d}-{month:02d}"
+    out, skipped = lake_jobs.conform_periods(spark, template, [(2019, 1), (2019, 2), (2019, 3)], config,
+                                             str(tmp_path / "lake"), "fhv")
+    assert skipped == ["2019-03"]
+    assert sorted(r.pu_location_id for r in out.collect()) == [1, 2]
+    assert dict(out.dtypes)["pu_location_id"] == "bigint"
