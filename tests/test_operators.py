@@ -217,3 +217,14 @@ def test_conform_periods_casts_each_file_and_warns_on_gaps(spark, tmp_path):
     assert skipped == ["2019-03"]
     assert sorted(r.pu_location_id for r in out.collect()) == [1, 2]
     assert dict(out.dtypes)["pu_location_id"] == "bigint"
+
+
+def test_work_root_prefers_the_session_setting(spark):
+    from ridelake.workspace import Workspace, work_root
+    root = work_root(spark)
+    assert root == spark.conf.get("spark.ridelake.workRoot").rstrip("/")
+    ws = Workspace.for_run(spark, "work root check")
+    assert ws.root.startswith(root + "/runs/work_root_check/")
+    assert ws.table("t").startswith("`rl_work_root_check_")
+    other = Workspace.for_run(spark, "work root check")
+    assert other.root != ws.root and other.database != ws.database
