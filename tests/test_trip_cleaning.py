@@ -83,3 +83,10 @@ def test_batch_score(spark, request, folder):
     path = request.getfixturevalue(folder)
     df = trip_cleaning.batch_score_distance(spark, path)
     assert_same_rows(rows_from_spark(df), rows_from_duck(duck(path), query_sql("batch_score_distance")))
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_impute_median_matches_reference_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    df = trip_cleaning.impute_median_job(spark, path)
+    assert_same_rows(rows_from_spark(df), rows_from_duck(duck(path), query_sql("impute_median")))
