@@ -66,3 +66,8 @@ def test_dashboard_tiles_totals(spark, sf01):
     for tile in ("day_service", "service", "zone", "month"):
         assert sum(r.trips for r in rows if r.tile == tile) == total
     assert abs(sum(r.share for r in rows if r.tile == "service") - 1.0) < 1e-9
+
+
+def test_dashboard_tiles_match_reference_sql(spark, sf01):
+    df = reports.dashboard_tiles_job(spark, sf01)
+    assert_same_rows(rows_from_spark(df), rows_from_duck(duck(sf01), model_sql("dashboard_tiles")))
