@@ -34,10 +34,12 @@ MAGIC = b"PFORIDS1"
 HEADER = struct.Struct("<8sQQQ")  # magic, ids, documents, where the indexes start
 BLOCK_HEADER = struct.Struct("<IHH")  # smallest id, bit width, exceptions
 BLOCK = 1024
-FILE_IDS = 1 << 21
+FILE_IDS = 1 << 20
 #: Share of a block's ids that fit the packed width; the others are exceptions.
 FITTING = 0.95
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 500_000
+#: Texts are split into words so many characters at a time, or one text at a time if it is longer.
+SPLIT_CHARS = 1 << 20
 
 
 def pack_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -147,17 +149,24 @@ class WordEncoder:
         for word in set(words).difference(plain):
             self.known[word] = np.array(self.library.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
 
-    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
+    def encode(self, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
         """Each text's ids, with ``end_id`` after them."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-            new = list({w for words in split for w in words if w})
-        for i in range(0, len(new), 10_000):
-            self._learn(new[i:i + 10_000])
         end = np.array([end_id], np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, np.uint32) for words in split]
+        some: list[list[str]] = []
+        chars = 0
+        for i, text in enumerate(texts):
+            some.append((text or "").replace("\n", " ").split(" "))
+            chars += len(text or "")
+            if chars < SPLIT_CHARS and i + 1 < len(texts):
+                continue
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known = {"": b""}
+            new = list({w for words in some for w in words if w not in self.known})
+            for j in range(0, len(new), 10_000):
+                self._learn(new[j:j + 10_000])
+            for words in some:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, np.uint32)
+            some, chars = [], 0
 
 
 @lru_cache(maxsize=2)
