@@ -28,7 +28,7 @@ WORDS = 5
 GROUPS = 64
 FANOUT = 16
 #: Points that are compared at a time; larger groups are searched in pairs of such blocks.
-BLOCK_POINTS = 2048
+BLOCK_POINTS = 512
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
@@ -78,7 +78,7 @@ class CountTree:
         nodes = np.tile(np.arange(len(self.levels[-1][0])), len(points))
         for depth in range(len(self.levels) - 1, -1, -1):
             corners, least, _ = self.levels[depth]
-            near = np.concatenate([_links(np.minimum(points[asks[i:i + 65536]], corners[nodes[i:i + 65536]]).sum(axis=1, dtype=np.int64),
+            near = np.concatenate([_links(np.minimum(points[asks[i:i + 65536]], corners[nodes[i:i + 65536]]).sum(axis=1, dtype=np.int32),
                                           sizes[asks[i:i + 65536]] + least[nodes[i:i + 65536]]) for i in range(0, len(asks), 65536)] or [np.empty(0, bool)])
             asks, nodes = asks[near], nodes[near]
             if depth:
@@ -168,6 +168,13 @@ def _search_groups(rows: DataFrame) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
+        above: dict[int, int] = {}  # what this task has joined already
+
+        def top(node: int) -> int:
+            while (up := above.get(node, node)) != node:
+                above[node] = node = above.get(up, up)
+            return node
+
         held: list[tuple[np.ndarray, ...]] = []
 
         def done(columns: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
@@ -180,10 +187,12 @@ def _search_groups(rows: DataFrame) -> DataFrame:
                 if b - a > 1 and key not in seen:  # copies share many shingles, and so the same group
                     seen.add(key)
                     if b - a == 2:
-                        if _links(np.minimum(points[a], points[a + 1]).sum(), sizes[a] + sizes[a + 1]):
+                        if _links(np.minimum(points[a], points[a + 1]).sum(dtype=np.int64), sizes[a] + sizes[a + 1]):
                             out.append((nodes[group[1:]], nodes[group[:1]]))
-                    else:
-                        out += _candidate_edges(nodes[group], points[group], sizes[group])
+                    elif len({top(n) for n in nodes[group].tolist()}) > 1:
+                        for ends in _candidate_edges(nodes[group], points[group], sizes[group]):
+                            out.append(ends)
+                            above.update((top(x), top(y)) for x, y in zip(*(e.tolist() for e in ends)))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["a", "b"])
 
@@ -192,6 +201,7 @@ def _search_groups(rows: DataFrame) -> DataFrame:
                 continue
             columns = [np.asarray(batch.column(c)) for c in ("shingle", "node", "n", "step")]
             points = np.frombuffer(b"".join(batch.column("point").to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int32) * columns[3][:, None].astype(np.int32)
+            points = points.astype(np.int16) if points.max() < 1 << 15 else points
             new = (*columns[:3], points)
             if held and held[-1][0][-1] != new[0][-1]:
                 new = tuple(map(np.concatenate, zip(*held, new)))
