@@ -154,7 +154,8 @@ def backfill_revenue_report(spark: SparkSession, green_input: str, yellow_input:
         df = read_parquet(spark, path)
         frames.append(df.where(in_days(df, pickup, start, end - dt.timedelta(days=1))))
     report = revenue.monthly_revenue_report(revenue.report_input(*frames))
-    report.write.mode("overwrite").partitionBy("revenue_month").parquet(staging_path)
+    # Static: months that an earlier run staged must not be swapped in again.
+    report.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("revenue_month").parquet(staging_path)
     swap_partitions(spark, staging_path, report_path, ["revenue_month"])
     return read_report_table(spark, report_path)
 
