@@ -175,8 +175,9 @@ class SkipChainField:
         added: list[Span] = []
         for (start, end), label, p in zip(words.places, beliefs.argmax(axis=1), beliefs.max(axis=1)):
             word = text[start:end]
-            start += len(word) - len(word.lstrip("\"'([{<,;:"))
-            end -= len(word) - len(word.rstrip("\"')]}>,;:.!?"))
+            whole = "(" in word and ")" in word  # brackets that belong to a number
+            start += len(word) - len(word.lstrip("\"'[{<,;:" + "(" * (not whole)))
+            end -= len(word) - len(word.rstrip("\"']}>,;:.!?" + ")" * (not whole)))
             if label and p >= LEAST_BELIEF and start < end:
                 if added and added[-1].kind == label - 1 and start - added[-1].end <= 1:
                     added[-1] = added[-1]._replace(end=end)
