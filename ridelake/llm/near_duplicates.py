@@ -15,7 +15,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,8 @@ GROUPS = 64
 FANOUT = 16
 #: Points that are compared at a time; larger groups are searched in pairs of such blocks.
 BLOCK_POINTS = 512
+#: Shingles that are sorted at a time while a cluster is verified.
+SHINGLES_AT_ONCE = 1 << 20
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
@@ -216,32 +217,80 @@ def _search_groups(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(search, "a long, b long")
 
 
-def _verified(cluster: pd.DataFrame) -> pd.DataFrame:
+class SharedShingles:
+    """Which sets of a cluster hold which shingles, without those that could not count towards a link.
+
+    A shingle of one set only is left out, and so is a set when less than 0.8 of its shingles are shared:
+    it links with no other. Texts that have just a passage in common go this way.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        parts = -(-int(self.sizes.sum()) // SHINGLES_AT_ONCE)
+        # The sets are sorted, so a range of hashes is a slice of each.
+        bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+        cuts = np.array([[0, *np.searchsorted(s, bounds), len(s)] for s in sets])
+        found = []
+        for i in range(parts):
+            shingles = np.concatenate([s[a:b] for s, a, b in zip(sets, cuts[:, i], cuts[:, i + 1])])
+            order = np.argsort(shingles, kind="stable")
+            shingles = shingles[order]
+            new = np.append(True, shingles[1:] != shingles[:-1])[:len(shingles)]
+            holders = np.repeat(np.arange(len(sets), dtype=np.int32), cuts[:, i + 1] - cuts[:, i])[order]
+            lone = new & np.append(new[1:], True)
+            found.append((new[~lone], holders[~lone]))
+        new, self.holders = (np.concatenate(x) for x in zip(*found))
+        self.starts = np.append(np.flatnonzero(new), len(new))
+        rest = np.ones(len(sets), bool)
+        while (fits := rest & (5 * np.bincount(self.holders, minlength=len(sets)) >= 4 * self.sizes)).sum() < rest.sum():
+            rest = fits
+            self.keep(rest, at_least=2)
+        self.rest = np.flatnonzero(rest)
+        listed = np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))
+        self.shingles = listed[np.argsort(self.holders, kind="stable")]
+        self.ends = np.cumsum(np.bincount(self.holders, minlength=len(sets)))
+
+    def keep(self, sets: np.ndarray, at_least: int = 0) -> None:
+        """Forget the holders that ``sets`` leaves out, and shingles with fewer than ``at_least`` others."""
+        kept = sets[self.holders]
+        counts = np.diff(np.append(0, np.cumsum(kept))[self.starts])
+        if at_least:
+            kept &= np.repeat(counts >= at_least, np.diff(self.starts))
+            counts = counts[counts >= at_least]
+        self.holders, self.starts = self.holders[kept], np.append(0, np.cumsum(counts))
+
+    def linked(self, x: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that link with set ``x``."""
+        mine = self.shingles[self.ends[x - 1] if x else 0:self.ends[x]]
+        starts, counts = self.starts[mine], self.starts[mine + 1] - self.starts[mine]
+        held = self.holders[np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)]
+        return others[_links(np.bincount(held, minlength=len(self.sizes))[others], self.sizes[others] + self.sizes[x])]
+
+
+def _verified(cluster: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Split a cluster into the components of its true links, compared on whole shingle sets."""
-    cluster = cluster.drop_duplicates("node").reset_index(drop=True)
-    sets = [shingle_set(t) for t in cluster["text"]]
-    sizes = np.array([len(s) for s in sets])
-    left, root = np.arange(len(sets)), np.empty(len(sets), np.int64)
-    tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(tokens, kind="stable")
-    tokens, owners, listed = tokens[order], owners[order], len(sets)
+    sets: dict[int, np.ndarray] = {}
+    for batch in cluster:
+        for node, text in zip(batch.column("node").to_pylist(), batch.column("text")):
+            # Where an id repeats, its other texts come along.
+            if node not in sets and _node_id(shingles := shingle_set(text.as_py())) == node:
+                sets[node] = shingles
+    nodes = np.array(list(sets), np.int64)
+    index = SharedShingles(list(sets.values()))
+    del sets
+    root, left, listed = nodes.copy(), index.rest, len(index.rest)
     while len(left):
-        first, queue = left[0], [left[0]]
-        root[first], left = cluster["node"][first], left[1:]
+        first, queue, left = left[0], [left[0]], left[1:]
         while queue and len(left):
             if 2 * len(left) < listed:  # most are placed: look among the others only
-                waiting = np.isin(owners, left)
-                tokens, owners, listed = tokens[waiting], owners[waiting], len(left)
-            x = queue.pop()
-            starts = np.searchsorted(tokens, sets[x])
-            counts = np.searchsorted(tokens, sets[x], "right") - starts
-            holders = owners[np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)]
-            near = left[_links(np.bincount(holders, minlength=len(sets))[left], sizes[left] + sizes[x])]
+                index.keep(np.isin(np.arange(len(nodes)), left))
+                listed = len(left)
+            near = index.linked(queue.pop(), left)
             if len(near):
-                root[near] = cluster["node"][first]
+                root[near] = nodes[first]
                 queue += near.tolist()
                 left = np.setdiff1d(left, near, assume_unique=True)
-    return pd.DataFrame({"node": cluster["node"], "root": root})
+    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(root)], ["node", "root"])
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -261,13 +310,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # One text for each node is enough. Its row is found by doc_id, and by its node where ids repeat.
     chosen = clusters.join(nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").alias("d").join(chosen.alias("c"), F.expr("d.doc_id <=> c.doc_id")).select("c.root", "c.node", "d.text")
-
-    @F.arrow_udf("long")
-    def node_of(column: pa.Array) -> pa.Array:
-        return pa.array([_node_id(s) if len(s := shingle_set(t)) else None for t in column.to_pylist()], pa.int64())
-
-    texts = texts.where(node_of("text") == F.col("node"))
-    roots = stored(texts.groupBy("root").applyInPandas(_verified, "node long, root long"), "duplicate-roots")
+    roots = stored(texts.groupBy("root").applyInArrow(_verified, "node long, root long"), "duplicate-roots")
     placed = stored(sketches.select("doc_id", "row_key", "n", "node").join(roots, "node", "left").select("doc_id", "row_key", "n", F.coalesce("root", "node").alias("root")), "duplicate-places")
     row = F.struct("doc_id", "row_key")
     # Rows without an id stand for a group only if it has no other.

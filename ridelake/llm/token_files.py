@@ -17,7 +17,7 @@ import os
 import re
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,9 +37,19 @@ BLOCK = 1024
 FILE_IDS = 1 << 20
 #: Share of a block's ids that fit the packed width; the others are exceptions.
 FITTING = 0.95
-REMEMBERED_WORDS = 500_000
+REMEMBERED_PIECES = 500_000
 #: Texts are split into words so many characters at a time, or one text at a time if it is longer.
 SPLIT_CHARS = 1 << 20
+#: Blocks that are packed or unpacked at a time.
+BLOCKS_AT_ONCE = 128
+
+
+def _by_width(widths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Blocks of one bit width, a bounded number at a time: their bits take a byte each while they are packed."""
+    for width in np.unique(widths):
+        where = np.flatnonzero(widths == width)
+        for i in range(0, len(where), BLOCKS_AT_ONCE):
+            yield width, where[i:i + BLOCKS_AT_ONCE]
 
 
 def pack_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -53,8 +63,7 @@ def pack_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     fitting = np.partition(rows, int(FITTING * (BLOCK - 1)), axis=1)[:, int(FITTING * (BLOCK - 1))]
     widths = np.ceil(np.log2(fitting.astype(np.float64) + 1)).astype(np.uint8)
     blocks: list[bytes] = [b""] * count
-    for width in np.unique(widths):
-        where = np.flatnonzero(widths == width)
+    for width, where in _by_width(widths):
         some = rows[where]
         high = some >> width if width < 32 else np.zeros_like(some)
         bits = np.unpackbits(some.astype("<u4").view(np.uint8).reshape(-1, BLOCK, 4), axis=2, bitorder="little")
@@ -72,8 +81,7 @@ def unpack_blocks(data: bytes, starts: np.ndarray) -> np.ndarray:
     widths = np.array([h[1] for h in heads], np.int64)
     out = np.empty((len(heads), BLOCK), np.uint32)
     raw = np.frombuffer(data, np.uint8)
-    for width in np.unique(widths):
-        where = np.flatnonzero(widths == width)
+    for width, where in _by_width(widths):
         size = int(width) * BLOCK // 8
         bits = np.zeros((len(where), BLOCK, 32), np.uint8)
         if size:
@@ -123,50 +131,61 @@ class TokenFile:
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizers library, asking it once for each distinct word.
+    """Encodes texts with the tokenizers library, asking it once for each distinct piece of a word.
 
-    It fits vocabularies that drop white space: there, the ids of a text are those of its words in turn.
+    It fits vocabularies that drop white space and case and split words as ``PIECES`` does: there, the ids of
+    a text are those of its pieces in turn. Words with other signs than ASCII and Latin-1 letters are given
+    to the library whole.
     """
 
+    SIMPLE = re.compile(r"[\x00-\x7fÀ-ÖØ-öø-ÿ]*")
+    PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\t-\r a-zß-öø-ÿ0-9]+")
+
     def __init__(self, spec: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.library = Tokenizer.from_str(spec)
         self.library.no_truncation()
         self.library.no_padding()
-        self.marks = {t["content"]: t["id"] for t in json.loads(spec)["added_tokens"] if t["special"]}
-        self.mark, self.mark_id = next(iter(self.marks.items()))
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _learn(self, words: list[str]) -> None:
-        # A special token between two words keeps them apart; words that hold one themselves go alone.
-        plain = [w for w in words if "<|" not in w]
-        ids = np.array(self.library.encode(self.mark.join(plain), add_special_tokens=False).ids, np.uint32)
-        cuts = np.flatnonzero(ids == self.mark_id)
-        self.known.update(zip(plain, (p.tobytes() for p in np.split(ids, cuts)) if not len(cuts) else (
-            ids[a:b].tobytes() for a, b in zip([0, *(cuts + 1)], [*cuts, len(ids)]))))
-        for word in set(words).difference(plain):
-            self.known[word] = np.array(self.library.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def encode(self, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
+        # The same model without the steps that a piece has behind it.
+        self.merges = Tokenizer(self.library.model)
+        self.merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.known: dict[str, bytes] = {}
+
+    def _split(self, text: str) -> list[str]:
+        if self.SIMPLE.fullmatch(text) and "<|" not in text:
+            return self.PIECES.findall(text.lower())
+        words = text.replace("\n", " ").split(" ")
+        return words if len(words) == 1 else [piece for word in words for piece in self._split(word)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        simple = [p for p in pieces if "<|" not in p and self.SIMPLE.fullmatch(p)]
+        for library, asked in ((self.merges, simple), (self.library, list(set(pieces).difference(simple)))):
+            for i in range(0, len(asked), 10_000):
+                some = asked[i:i + 10_000]
+                found = library.encode_batch_fast(some, add_special_tokens=False)
+                self.known.update((p, np.array(f.ids, np.uint32).tobytes()) for p, f in zip(some, found))
+
+    def encode(self, texts: Iterable[str | None], end_id: int) -> Iterator[np.ndarray]:
         """Each text's ids, with ``end_id`` after them."""
         end = np.array([end_id], np.uint32).tobytes()
         some: list[list[str]] = []
         chars = 0
-        for i, text in enumerate(texts):
-            some.append((text or "").replace("\n", " ").split(" "))
+        for text in texts:
+            some.append(self._split(text or ""))
             chars += len(text or "")
-            if chars < SPLIT_CHARS and i + 1 < len(texts):
-                continue
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known = {"": b""}
-            new = list({w for words in some for w in words if w not in self.known})
-            for j in range(0, len(new), 10_000):
-                self._learn(new[j:j + 10_000])
-            for words in some:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, np.uint32)
-            some, chars = [], 0
+            if chars >= SPLIT_CHARS:
+                yield from self._encode_pieces(some, end)
+                some, chars = [], 0
+        yield from self._encode_pieces(some, end)
+
+    def _encode_pieces(self, texts: list[list[str]], end: bytes) -> Iterator[np.ndarray]:
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known = {}
+        self._learn(list(set().union(*texts).difference(self.known)))
+        for pieces in texts:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)) + end, np.uint32)
 
 
 @lru_cache(maxsize=2)
@@ -207,7 +226,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                                                 "n_docs": len(keys), "n_ids": size}], schema=listed)
 
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            texts = (t.as_py() for t in batch.column("text"))  # one at a time: a batch may hold many long ones
             for key, ids in zip(batch.column("doc_id").to_pylist(), _word_encoder(spec.value).encode(texts, end_id)):
                 keys.append(key)
                 waiting.append(ids)

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -51,7 +52,7 @@ def test_token_file_bytes_round_trip(ids):
 
 
 def test_token_files_match_the_library(spark, tmp_path):
-    docs = documents(spark, ODD + ["Same words", "Same words"])
+    docs = documents(spark, ODD + ["Same words", "Same words", "DON'T l'Été' «Straße», ª×÷·µ ÿ's x²3½ 'S", "İstanbul ŉ ǅ e\u0301 <|", "\x85a\u2028b\x7f\x1f'll''d"])
     files = token_files.write_token_files(docs, str(tmp_path / "ids"), WORDS, end_id=2)
     rows = sorted(token_files.read_token_files(spark, str(tmp_path / "ids"), files).collect(), key=lambda r: r.start)
     library = Tokenizer.from_file(WORDS)
@@ -117,6 +118,27 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({doc for doc, _, group in wanted if doc == group})
 
 
+@pytest.mark.parametrize("at_once", [40, 1 << 20])
+def test_clusters_split_into_their_true_links(monkeypatch, at_once):
+    monkeypatch.setattr(near_duplicates, "SHINGLES_AT_ONCE", at_once)
+    draw = random.Random(9)
+    for size in (5, 60, 300) * 4:
+        passage, texts = prose(draw, size), []
+        for _ in range(8):
+            words = (prose(draw, draw.choice([3, 30, 200])) + " " + passage).split()
+            for _ in range(draw.randint(1, 7)):
+                texts.append(" ".join(words))
+                words[draw.randrange(len(words))] = "changed"
+        rows = {near_duplicates._node_id(near_duplicates.shingle_set(t)): t for t in texts}
+        batch = pa.RecordBatch.from_pydict({"node": [*rows, 1], "text": [*rows.values(), "another text of the same id"]})
+        found = next(near_duplicates._verified(iter([batch]))).to_pydict()
+        roots, groups = dict(zip(found["node"], found["root"])), {}
+        wanted = {doc: group for doc, _, group in near_duplicate_oracle(list(enumerate(rows.values())))}
+        for i, node in enumerate(rows):
+            assert groups.setdefault(roots[node], wanted[i]) == wanted[i]
+        assert len(groups) == len(set(wanted.values())) and len(roots) == len(rows)
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(4)
     rows = [(i, draw.choice(["a", "b", "c", None]), prose(draw, draw.randint(0, 90))) for i in range(800)] + [(900, "d", "few words")]
