@@ -2,9 +2,9 @@
 
 A ride message has key ``{"vendorId": n}`` and a UTF-8 JSON value with ``vendorId``,
 ``passenger_count``, ``trip_distance``, ``payment_type`` and ``total_amount``. A message is
-valid when its value is a JSON object holding all five fields non-null, the three codes as
-JSON integers (a quoted number is invalid) and the two amounts as JSON numbers. Invalid
-messages go to a reject output with the reason.
+valid when its value is one JSON object in valid UTF-8, with nothing after it, holding all five
+fields non-null, the three codes as JSON integers (a quoted number is invalid) and the two
+amounts as finite JSON numbers. Invalid messages go to a reject output with the reason.
 """
 
 from __future__ import annotations
@@ -38,22 +38,31 @@ LOW_AMOUNT_TOPIC = "rides.low_amount"
 HIGH_AMOUNT = 40.0
 
 
-def _reason(ride: Column, text: Column) -> Column:
+def _text(value: Column) -> Column:
+    """A message's value as text, or null where it isn't UTF-8."""
+    return F.try_validate_utf8(value.cast("string"))
+
+
+def _reason(ride: Column, value: Column) -> Column:
     """Why a message is invalid, or null when it is valid."""
-    reason = (F.when(text.isNull() | (F.length(text) == 0), F.lit("empty value"))
-              .when(F.json_object_keys(text).isNull(), F.lit("not a JSON object")))
+    text = _text(value)
+    # JSON functions stop after the first value, so a field behind it shows whether it stands alone.
+    alone = F.get_json_object(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "$.end").eqNullSafe("1")
+    reason = (F.when(value.isNull() | (F.length(value) == 0), F.lit("empty value"))
+              .when(text.isNull(), F.lit("not UTF-8"))
+              .when(F.json_object_keys(text).isNull() | ~alone, F.lit("not a JSON object")))
     for name in INTEGER_FIELDS:
         reason = reason.when(ride[name].isNull(), F.lit(f"{name} missing, null or not an integer"))
     for name in NUMBER_FIELDS:
-        reason = reason.when(ride[name].isNull() | F.isnan(ride[name]), F.lit(f"{name} missing, null or not a number"))
+        finite = F.abs(ride[name]) < F.lit(float("inf"))  # NaN sorts above infinity
+        reason = reason.when(~F.coalesce(finite, F.lit(False)), F.lit(f"{name} missing, null or not a number"))
     return reason
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Messages with their decoded ``ride`` struct and a ``reason`` (null when valid)."""
-    text = F.decode(F.col("value"), "UTF-8")
-    decoded = messages.withColumn("ride", F.from_json(text, RIDE_SCHEMA))
-    return decoded.withColumn("reason", _reason(F.col("ride"), text))
+    decoded = messages.withColumn("ride", F.from_json(_text(F.col("value")), RIDE_SCHEMA))
+    return decoded.withColumn("reason", _reason(F.col("ride"), F.col("value")))
 
 
 def valid_rides(messages: DataFrame) -> DataFrame:
@@ -168,40 +177,36 @@ def _identity(key, value) -> str:
 
 
 def _keep_first_in_interval(window_us: int):
-    """Greedy per identity: keep a copy, drop copies up to ``window_us`` after it, keep the next one."""
+    """Greedy per identity: keep a copy, drop copies up to ``window_us`` after it, keep the next one.
+
+    A late copy is dropped only if the last kept one is at most ``window_us`` away."""
+    def kept_times(t: np.ndarray, i: int) -> Iterator[int]:
+        while i < len(t):
+            yield i
+            i = int(np.searchsorted(t, t[i] + window_us, side="right"))
+
     def step(bucket, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         known = dict(zip(*state.get)) if state.exists else {}
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        kept = None
-        if not state.hasTimedOut:
-            rows = pd.concat(list(chunks), ignore_index=True)
-            rows["__id"] = [_identity(k, v) for k, v in zip(rows["key"], rows["value"])]
-            rows["__t"] = rows["timestamp"].astype("datetime64[us]").astype("int64")
-            rows = rows.sort_values(["__id", "__t", "partition", "offset"], kind="stable").reset_index(drop=True)
-            keep = np.zeros(len(rows), dtype=bool)
-            ids = rows["__id"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-            ends = np.r_[starts[1:], len(rows)]
-            times = rows["__t"].to_numpy()
-            for lo, hi in zip(starts, ends):
-                t = times[lo:hi]
-                last = known.get(ids[lo])
-                i = 0 if last is None else int(np.searchsorted(t, last + window_us, side="right"))
-                while i < len(t):
-                    keep[lo + i] = True
-                    last = int(t[i])
-                    i = int(np.searchsorted(t, last + window_us, side="right"))
-                if last is not None:
-                    known[ids[lo]] = last
-            kept = rows[keep]
-        known = {k: t for k, t in known.items() if t + window_us >= watermark_us}
-        if known:
-            state.update((list(known), list(known.values())))
-            state.setTimeoutTimestamp((min(known.values()) + window_us) // 1000 + 1)
-        else:
-            state.remove()
-        if kept is not None and len(kept):
-            yield kept[["partition", "offset", "timestamp", "key", "value"]]
+        rows = pd.concat(list(chunks), ignore_index=True)
+        rows["__id"] = [_identity(k, v) for k, v in zip(rows["key"], rows["value"])]
+        rows["__t"] = rows["timestamp"].astype("datetime64[us]").astype("int64")
+        rows = rows.sort_values(["__id", "__t", "partition", "offset"], kind="stable").reset_index(drop=True)
+        keep = np.zeros(len(rows), dtype=bool)
+        ids = rows["__id"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+        ends = np.r_[starts[1:], len(rows)]
+        times = rows["__t"].to_numpy()
+        for lo, hi in zip(starts, ends):
+            t, last = times[lo:hi], known.get(ids[lo])
+            late = 0 if last is None else int(np.searchsorted(t, last - window_us))
+            after = 0 if last is None else int(np.searchsorted(t, last + window_us, side="right"))
+            chosen = [*kept_times(t[:late], 0), *kept_times(t, after)]
+            keep[[lo + i for i in chosen]] = True
+            known[ids[lo]] = max([int(t[i]) for i in chosen] + ([] if last is None else [last]))
+        newest = max(int(times.max()), *known.values())
+        known = {k: t for k, t in known.items() if t + window_us >= newest}
+        state.update((list(known), list(known.values())))
+        yield rows.loc[keep, ["partition", "offset", "timestamp", "key", "value"]]
     return step
 
 
@@ -212,18 +217,17 @@ def drop_resent(messages: DataFrame, within_seconds: int = 3600, buckets: int =
     last kept copy is dropped, a later one is kept and starts a new interval. Identities
     are hashed into ``buckets`` state groups (raise it for large clusters; like the partition
     count of any stateful query it must stay the same for one checkpoint). Each group's state
-    lists the identities kept within the last interval of message time, pruned as the
-    watermark passes, so state stays bounded by one interval of messages. Python runs once
-    per group and micro-batch.
+    lists the identities kept within the last interval of its message time, so it stays bounded
+    by one interval of messages. There is no watermark, since that would drop late messages
+    that were never sent before. Python runs once per group and micro-batch.
     """
     ship_package(messages.sparkSession)
     window_us = within_seconds * 1_000_000
     bucket = F.pmod(F.xxhash64("key", "value"), F.lit(buckets))
-    return (messages.withWatermark("timestamp", f"{within_seconds} seconds")
-            .withColumn("__bucket", bucket)
+    return (messages.withColumn("__bucket", bucket)
             .groupBy("__bucket")
             .applyInPandasWithState(_keep_first_in_interval(window_us), DEDUP_OUTPUT, DEDUP_STATE, "append",
-                                    "EventTimeTimeout"))
+                                    "NoTimeout"))
 
 
 def resend_pairs(left: DataFrame, right: DataFrame, within_seconds: int, how: str = "inner") -> DataFrame:
@@ -252,13 +256,14 @@ def with_time(messages: DataFrame, kind: str, payload_field: str | None = None)
     """Add ``event_time`` by the chosen time kind.
 
     ``event``: the payload's own time field when given, else the producer's message time;
-    ``ingestion``: the broker's append time (message time of log-append-time messages);
+    ``ingestion``: the broker's append time where the topic records it (log-append-time
+    messages), else the moment the engine takes the message in;
     ``processing``: the moment the engine processes the row.
     """
     if kind == "event":
         t = F.col(payload_field) if payload_field else F.col("timestamp")
     elif kind == "ingestion":
-        t = F.when(F.col("timestampType") == 1, F.col("timestamp"))
+        t = F.when(F.col("timestampType") == 1, F.col("timestamp")).otherwise(F.current_timestamp())
     elif kind == "processing":
         t = F.current_timestamp()
     else:
@@ -274,7 +279,7 @@ def migrate(messages: DataFrame, source_schema: T.StructType, target_schema: T.S
     get their default (or null); fields the target drops are dropped. Keys are unchanged.
     """
     defaults = defaults or {}
-    old = F.from_json(F.decode("value", "UTF-8"), source_schema)
+    old = F.from_json(_text(F.col("value")), source_schema)
     source_names = {f.name for f in source_schema.fields}
     fields = []
     for f in target_schema.fields:

@@ -12,7 +12,7 @@ import pytest
 from compare import assert_same_rows, duck, rows_from_duck, rows_from_spark
 from ridelake.streaming import jobs, rides
 from ridelake.streaming.sql import query_sql
-from ridelake.streaming.topic import TOPIC_SCHEMA, read_topic_stream
+from ridelake.streaming.topic import TOPIC_SCHEMA, read_topic_batch, read_topic_stream, run_to_end
 
 WITH_SQL = {
     "ride_consume": "ride_consume", "ride_resume": "ride_consume", "ride_stream_to_lake": "ride_stream_to_lake",
@@ -96,7 +96,7 @@ def _msg(offset: int, minute: int, vendor: int = 1, amount: float = 10.0, partit
     value = json.dumps({"vendorId": vendor, "passenger_count": 1, "trip_distance": 1.5, "payment_type": 1,
                         "total_amount": amount}).encode()
     key = json.dumps({"vendorId": vendor}).encode()
-    return (key, value, "rides.test", partition, offset, dt.datetime(2020, 3, 1, 0, minute), 0)
+    return (key, value, "rides.test", partition, offset, dt.datetime(2020, 3, 1) + dt.timedelta(minutes=minute), 0)
 
 
 def test_resume_after_stop_reads_each_message_once(spark, tmp_path):
@@ -171,3 +171,32 @@ def test_reject_reasons_cover_every_invalid_message(spark, request, folder):
     assert sum(r.messages for r in rows) == total - len(valid)
     assert all(r.reason for r in rows)
     assert len({(r.message_date, r.reason) for r in rows}) == len(rows)
+
+
+def test_malformed_values_are_rejected(spark):
+    # Made-up and deliberately corrupted message values.
+    good = b'{"vendorId":1,"passenger_count":1,"trip_distance":2.0,"payment_type":1,"total_amount":10.5}'
+    bad = [good + b" x", good + good, good + b"," + good, good + b"]", good[:-1], b"[1]", b"", None, b"\xff" + good,
+           good.replace(b"10.5", b'"Infinity"'), good.replace(b"10.5", b'"NaN"'), good.replace(b"10.5", b"null")]
+    rows = [(None, v, "t", 0, i, dt.datetime(2024, 1, 1), 0) for i, v in enumerate([good, b" " + good + b"\n", *bad])]
+    topic = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    assert {r.offset for r in rides.valid_rides(topic).collect()} == {0, 1}
+    rejected = rides.rejected_rides(topic).collect()
+    assert len(rejected) == len(bad) and all(r.reason for r in rejected)
+
+
+def test_dedup_keeps_late_messages_without_a_near_copy(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    batches = [[_msg(0, 300, 1)], [_msg(1, 10, 2), _msg(2, 10, 1)], [_msg(3, 310, 1), _msg(4, 20, 3)], [_msg(5, 361, 1)]]
+    for rows in batches:
+        _write_topic(spark, topic, rows)
+    stream = rides.drop_resent(read_topic_stream(spark, topic, max_per_trigger=1), buckets=2)
+    out = str(tmp_path / "out")
+    run_to_end(stream.writeStream.format("parquet").option("path", out), str(tmp_path / "checkpoint"))
+    assert {r.offset for r in spark.read.parquet(out).collect()} == {0, 1, 2, 4, 5}
+
+
+@pytest.mark.parametrize("kind", ["event", "ingestion", "processing"])
+def test_every_message_has_a_time_of_each_kind(spark, sf01, kind):
+    topic = read_topic_batch(spark, f"{sf01}/ride_messages.parquet")
+    assert rides.with_time(topic, kind).where("event_time is null").count() == topic.where("timestamp is null").count() * (kind == "event")
