@@ -31,7 +31,8 @@ def monthly_revenue_report_to_table(spark: SparkSession, green_input: str, yello
     """Read raw green and yellow trips from the given locations and replace the named report table."""
     trips = revenue.report_input(read_parquet(spark, green_input), read_parquet(spark, yellow_input))
     report = revenue.monthly_revenue_report(trips)
-    report.coalesce(files).write.mode("overwrite").format("parquet").saveAsTable(output_table)
+    # Only the finished report moves into so few tasks; coalesce would take the aggregate along.
+    report.repartition(files).write.mode("overwrite").format("parquet").saveAsTable(output_table)
     return spark.table(output_table)
 
 
