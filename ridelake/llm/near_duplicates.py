@@ -1,8 +1,10 @@
 """Exact near-duplicate groups: documents whose word shingles overlap by at least 0.8 (Jaccard).
 
 1. Texts with the same shingle set become one node, so exact copies cost nothing further.
-2. Each node lists its shingles of lowest hash; two sets that overlap enough share one of those. Only
-   shingles that several nodes list go on.
+2. Each node lists a fifth of its shingles, those rarest in the corpus first; two sets that overlap enough
+   share one of those, whereas a passage that many documents quote seldom gets listed. Rarity is read off a
+   table of fixed size, counted over all texts: it sets an order only, so collisions cost time, not links.
+   Only shingles that several nodes list go on.
 3. Shingles are hashed into groups, and the counts a group make a node a point. Nodes with a common
    shingle are searched through an R-tree over these points: the coordinate minima of two points, summed,
    bound the overlap of their sets, and those of a point and a tree node's largest corner bound it for all below.
@@ -25,6 +27,8 @@ from ridelake.workspace import cut_lineage
 
 WORDS = 5
 GROUPS = 64
+#: Shingle counts of the corpus are kept for this many ranges of hashes.
+RANGE_BITS = 20
 FANOUT = 16
 #: Points that are compared at a time; larger groups are searched in pairs of such blocks.
 BLOCK_POINTS = 512
@@ -33,9 +37,9 @@ SHINGLES_AT_ONCE = 1 << 20
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """The hashes of a text's distinct shingles in ascending order: runs of ``WORDS`` words with A-Z in lower
-    case, or all words if there are fewer. Null and blank texts have none."""
+def _shingles(text: str | None) -> np.ndarray:
+    """The hashes of a text's shingles: runs of ``WORDS`` words with A-Z in lower case, or all words if there
+    are fewer. Null and blank texts have none."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, np.uint64)
@@ -48,7 +52,16 @@ def shingle_set(text: str | None) -> np.ndarray:
         runs ^= runs >> np.uint64(29)
     runs = (runs ^ (runs >> np.uint64(30))) * _MIX[1]
     runs = (runs ^ (runs >> np.uint64(27))) * _MIX[2]
-    return np.unique(runs ^ (runs >> np.uint64(31)))
+    return runs ^ (runs >> np.uint64(31))
+
+
+def shingle_set(text: str | None) -> np.ndarray:
+    """The hashes of a text's distinct shingles in ascending order."""
+    return np.unique(_shingles(text))
+
+
+def _ranges(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - RANGE_BITS)).astype(np.int64)
 
 
 def _node_id(shingles: np.ndarray) -> int:
@@ -147,7 +160,31 @@ def _row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key")
 
 
-def _sketches(docs: DataFrame) -> DataFrame:
+def _frequency_ranks(docs: DataFrame) -> np.ndarray:
+    """For each range of hashes how often its shingles occur in all texts, as a rank of four steps per doubling."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << RANGE_BITS, np.int64)
+        held, size = [], 0
+        for batch in batches:
+            for text in batch.column("text"):
+                held.append(_ranges(_shingles(text.as_py())))
+                size += len(held[-1])
+                if size >= SHINGLES_AT_ONCE:
+                    counts += np.bincount(np.concatenate(held), minlength=len(counts))
+                    held, size = [], 0
+        if held:
+            counts += np.bincount(np.concatenate(held), minlength=len(counts))
+        filled = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array(counts[filled])], ["bucket", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    ranks = np.zeros(1 << RANGE_BITS, np.uint8)
+    ranks[np.asarray(counted["bucket"])] = np.log2(np.asarray(counted["n"])) * 4
+    return ranks
+
+
+def _sketches(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -156,7 +193,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 counts = np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
                 step = max(1, -(-int(counts.max()) // 255))  # counts are rounded up to steps that fit a byte
                 rows.append((len(s), _node_id(s) if len(s) else None, step, (-(-counts // step)).astype(np.uint8).tobytes(),
-                             s[:len(s) - -(-4 * len(s) // 5) + 1].view(np.int64)))
+                             s[np.argsort(ranks[_ranges(s)], kind="stable")[:len(s) - -(-4 * len(s) // 5) + 1]].view(np.int64)))
             n, node, step, point, rare = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(step, pa.int32()),
                                               pa.array(point, pa.binary()), pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "row_key", "n", "node", "step", "point", "rare"])
@@ -302,11 +339,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    sketches = stored(_sketches(docs), "shingle-sketches")
+    sketches = stored(_sketches(docs, _frequency_ranks(docs)), "shingle-sketches")
     nodes = sketches.where("node is not null")
-    distinct = nodes.dropDuplicates(["node"]).select("node", "n", "step", "point", F.explode("rare").alias("shingle"))
-    shared = distinct.withColumn("holders", F.expr("count(*) over (partition by shingle)")).where("holders > 1")
-    clusters = stored(connected(_search_groups(shared.select("shingle", "node", "n", "step", "point"))), "shingle-clusters")
+    distinct = nodes.dropDuplicates(["node"])
+    listed = distinct.select("node", F.explode("rare").alias("shingle"))
+    shared = listed.withColumn("holders", F.expr("count(*) over (partition by shingle)")).where("holders > 1")
+    points = shared.join(distinct.select("node", "n", "step", "point"), "node").select("shingle", "node", "n", "step", "point")
+    clusters = stored(connected(_search_groups(points.repartition("shingle").sortWithinPartitions("shingle"))), "shingle-clusters")
     # One text for each node is enough. Its row is found by doc_id, and by its node where ids repeat.
     chosen = clusters.join(nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").alias("d").join(chosen.alias("c"), F.expr("d.doc_id <=> c.doc_id")).select("c.root", "c.node", "d.text")
