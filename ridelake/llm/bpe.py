@@ -13,11 +13,12 @@ import json
 import os
 import re
 import unicodedata
-from functools import lru_cache
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from ridelake.session import ship_package
 # White space as the byte-level split pattern understands it.
 SPACES = r"\t-\r \x85\xa0  -     　"
 # Pieces of texts that a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 500_000
 DECODED_AT_ONCE = 1 << 18
 
 
@@ -190,21 +191,28 @@ class OffsetDecoder:
         return b"".join(out), ends
 
 
-@lru_cache(maxsize=4)
-def _encoder(spec: str) -> BacktrackingEncoder:
-    return BacktrackingEncoder(BytePairVocabulary(spec))
+class SharedVocabulary:
+    """A vocabulary file's text, with what a worker builds from it.
 
+    Workers hold it through a broadcast, so its tables and remembered pieces go when they take up another job."""
 
-@lru_cache(maxsize=4)
-def _decoder(spec: str) -> OffsetDecoder:
-    return OffsetDecoder(BytePairVocabulary(spec))
+    def __init__(self, spec: str):
+        self.spec = spec
+
+    @cached_property
+    def encoder(self) -> BacktrackingEncoder:
+        return BacktrackingEncoder(BytePairVocabulary(self.spec))
+
+    @cached_property
+    def decoder(self) -> OffsetDecoder:
+        return OffsetDecoder(BytePairVocabulary(self.spec))
 
 
-def _shared_spec(spark: SparkSession, tokenizer_file: str):
-    """The vocabulary file's text (a few MB at any corpus size), sent once to each executor."""
+def _shared_vocabulary(spark: SparkSession, tokenizer_file: str) -> Broadcast[SharedVocabulary]:
+    """The vocabulary (a few MB at any corpus size), sent once to each executor."""
     ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
-        return spark.sparkContext.broadcast(f.read())
+        return spark.sparkContext.broadcast(SharedVocabulary(f.read()))
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text: str | Column = "text", ids: str = "ids") -> DataFrame:
@@ -212,11 +220,11 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str | Column = "tex
 
     Null and empty texts get an empty array. A column named ``ids`` is replaced; all others stay.
     """
-    spec = _shared_spec(docs.sparkSession, tokenizer_file)
+    vocabulary = _shared_vocabulary(docs.sparkSession, tokenizer_file)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(spec.value)
+        encoder = vocabulary.value.encoder
         found = [encoder.encode(t) if t else np.empty(0, np.int32) for t in texts.to_pylist()]
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else [], pa.int32()))
@@ -229,12 +237,12 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str | Column = "ids",
 
     Byte sequences that aren't UTF-8 become replacement characters.
     """
-    spec = _shared_spec(docs.sparkSession, tokenizer_file)
+    vocabulary = _shared_vocabulary(docs.sparkSession, tokenizer_file)
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
         sizes = np.asarray(arrays.value_lengths().fill_null(0))
-        data, ends = _decoder(spec.value).decode(np.asarray(arrays.flatten()))
+        data, ends = vocabulary.value.decoder.decode(np.asarray(arrays.flatten()))
         bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
         try:
             data.decode()
