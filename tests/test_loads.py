@@ -12,6 +12,7 @@ from compare import assert_same_rows, duck, rows_from_duck, rows_from_spark
 from ridelake.operators import loading
 from ridelake.plans import bookings, people
 from ridelake.plans.sql import query_sql
+from ridelake.workspace import Workspace
 
 PEOPLE = ["people_load_replace", "people_load_append", "people_load_merge", "people_change_history"]
 
@@ -109,3 +110,16 @@ def test_booking_children_follow_latest_version(spark):
     assert [r.payment__status for r in latest.parents.collect()] == ["cancelled"]
     assert [(r.name, r.rating, r.list_idx) for r in latest.passengers.collect()] == [("x", 4.4, 0)]
     assert latest.stops.count() == 1
+
+
+def test_rejected_booking_lines_of_every_load_are_kept(spark):
+    tables = bookings.BookingTables(spark, Workspace.for_run(spark, "booking_rejects"))
+    good = '{"record_hash": "h%d", "vendor_name": "V"}'  # made up for this test
+    first = [("a", 1, good % 1), ("a", 2, "broken")]
+    second = [("b", 1, good % 2), ("b", 2, "{cut")]
+    for batch in (first, second, second):
+        lines = spark.createDataFrame(batch, "file_name string, line_no long, line string").withColumn(
+            "received_at", F.lit("2020-01-01").cast("timestamp"))
+        tables.merge(bookings.parse_lines(lines, staging=tables.staging()))
+    rejects = spark.table(tables.name("_rejects")).select("file_name", "line_no", "line").collect()
+    assert sorted(map(tuple, rejects)) == [("a", 2, "broken"), ("b", 2, "{cut")]
