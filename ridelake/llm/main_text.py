@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -33,6 +34,9 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        # How many open elements have each tag and each feature; those of none are left out.
+        self.tags: Counter[str] = Counter()
+        self.around: Counter[str] = Counter()
         self.blocks: list[tuple[str, tuple[str, ...]]] = []
         self.parts: list[str] = []
         self.linked = 0
@@ -40,35 +44,47 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            around = {f for _, fs in self.open for f in fs}
             size = min(6, int(math.log2(len(text) + 1) / 2))
             looks = (f"size {size}", f"links {round(4 * min(1, self.linked / len(text)))}", f"ends {text[-1] if text[-1] in '.!?:' else 'open'}")
-            self.blocks.append((text, (*sorted(around), *looks)))
+            self.blocks.append((text, (*sorted(self.around), *looks)))
         self.parts, self.linked = [], 0
 
+    def end_element(self) -> str:
+        """Close the innermost open element and return its tag."""
+        tag, features = self.open.pop()
+        for counts, keys in ((self.tags, (tag,)), (self.around, features)):
+            for key in keys:
+                counts[key] -= 1
+                if not counts[key]:
+                    del counts[key]
+        return tag
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS:
             self.end_block()
             if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
-                self.open.pop()
+                self.end_element()
         elif tag == "br":
             self.parts.append(" ")
         if tag not in VOID_TAGS:
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")) if attrs else ""
-            self.open.append((tag, (f"in {tag}", *(f"named {w}" for w in re.findall("[a-z]+", names.lower())[:8]))))
+            features = (f"in {tag}", *{f"named {w}" for w in re.findall("[a-z]+", names.lower())})
+            self.open.append((tag, features))
+            self.tags[tag] += 1
+            for f in features:
+                self.around[f] += 1
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
             self.end_block()
-        for i in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if tag in self.tags:
+            while self.end_element() != tag:
+                pass
 
     def handle_data(self, data):
-        if not any(t in UNREAD_TAGS for t, _ in self.open):
+        if UNREAD_TAGS.isdisjoint(self.tags):
             self.parts.append(data)
-            if any(t == "a" for t, _ in self.open):
+            if "a" in self.tags:
                 self.linked += len(data)
 
 

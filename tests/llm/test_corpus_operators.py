@@ -221,3 +221,13 @@ def test_main_text_on_unseen_layouts(spark):
     pages = spark.createDataFrame([(1, page, "old"), (2, None, None), (3, "", None), (4, "<", "")], "page_id long, html string, text string")
     assert {r.page_id: r.text for r in main_text.extract_main_text(pages, field).collect()}[1] == "A & B\nFirst line é.\nSecond part."
     assert main_text.extract_main_text(pages, field).where("html is null and text = ''").count() == 1
+
+
+def test_elements_with_many_open_ones_inside_are_closed():
+    # Made-up pages.
+    countries = "<select>" + "<option>Land" * 400 + "</select>"
+    page = countries + "<article>" + "<p><b>Bold words." * 300 + f"</article><div class='{'px mt flex grid wrap gap row col dark '}comments'><p>Nice one.</div>"
+    blocks = main_text.page_blocks(page)
+    assert [t for t, _ in blocks] == ["Bold words."] * 300 + ["Nice one."]
+    assert all("in article" in f for _, f in blocks[:300])
+    assert "in article" not in blocks[300][1] and "named comments" in blocks[300][1]
