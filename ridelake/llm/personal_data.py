@@ -1,15 +1,17 @@
 """Finding personal data: fixed patterns, and a skip-chain conditional random field that adds to them.
 
 The patterns find addresses and numbers written in full. The field labels every word that holds a digit or
-an @. Neighbouring words influence each other, and so do words far apart that carry the same digits or
-name: a number given once in full and later in short gets the same label by loopy message passing. All
-other words can't be personal data here, which cuts the chain between them.
+an @. Neighbouring words influence each other, and so do all mentions of the same digits or name, through
+a node that they share: a number given once in full and later in short gets the same label by loopy message
+passing. All other words can't be personal data here, which cuts the chain between them.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import defaultdict
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +25,13 @@ KINDS = ("email", "ip", "card", "phone")
 #: About so many texts with such words train the field, chosen by hash; all texts are searched.
 TRAINING_TEXTS = 3000
 SHAPES = 1 << 12
-STEPS, MESSAGE_ROUNDS = 150, 8
+STEPS = 150
+#: Messages have settled when none changes by more.
+SETTLED = 1e-3
+#: Mentions of a number are matched by their last digits, and compared over as many as the longest number has.
+KEY_DIGITS, MOST_DIGITS = 7, 19
+#: What it adds to a word's energy that a pattern found the same number or name in full elsewhere in the text.
+SAME = 12.0
 LEAST_BELIEF = 0.95
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -71,18 +79,36 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 class Words(NamedTuple):
-    """The words of a text that may be personal data: their places, shapes, links and pattern labels (0: none)."""
+    """The words of a text that may be personal data: their places, shapes, links and pattern labels (0: none).
+
+    ``skip`` links words with the nodes that mentions share, and ``known`` has each node's label if a pattern found a mention."""
 
     places: list[tuple[int, int]]
     shapes: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
     labels: np.ndarray
+    known: np.ndarray
+
+
+def _shared_nodes(mentions: dict[str, list[tuple[str, list[tuple[int, int]]]]]) -> list[list[int]]:
+    """The words of each number or name that is mentioned more than once.
+
+    A mention is the text that is compared, backwards, and its words from the last to the first with the length
+    up to each. As many of them belong to it as agree with another mention."""
+    nodes = []
+    for found in mentions.values():
+        if len(found) > 1:
+            found.sort()
+            # The longest common start is with a neighbour in sorted order.
+            common = [0, *(sum(1 for _ in takewhile(lambda p: p[0] == p[1], zip(a, b))) for (a, _), (b, _) in zip(found, found[1:])), 0]
+            nodes.append(sorted({w for i, (_, words) in enumerate(found) for j, (w, length) in enumerate(words) if not j or length <= max(common[i:i + 2])}))
+    return nodes
 
 
 def candidate_words(text: str, spans: list[Span]) -> Words:
-    places, shapes, chain, skip, last = [], [], [], [], {}
-    before = None
+    places, shapes, chain, mentions = [], [], [], defaultdict(list)
+    before, run = None, []
     for i, m in enumerate(_WORD.finditer(text)):
         word = m[0]
         if not _MAYBE.search(word):
@@ -91,15 +117,29 @@ def candidate_words(text: str, spans: list[Span]) -> Words:
         places.append(m.span())
         shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"\d", "9", word[:40]))
         shapes.append((zlib.crc32(shape.encode("utf-8", "replace")) % SHAPES, zlib.crc32(re.sub("9+", "9", shape).encode("utf-8", "replace")) % SHAPES))
-        if before == i - 1 and before is not None:
+        beside = before is not None and before == i - 1
+        if beside:
             chain.append((n - 1, n))
         before = i
-        # Words with the same digits, or the same name before an @, are linked to the one before.
-        key = word.split("@")[0] if "@" in word else re.sub(r"\D", "", word)[-7:]
-        if len(key) > 4:
-            if key in last:
-                skip.append((last[key], n))
-            last[key] = n
+        digits = re.sub(r"\D", "", word)
+        if "@" in word:
+            run = []
+            name = word.split("@")[0]
+            if len(name) > 4:
+                mentions[name + "@"].append((name, [(n, len(name))]))
+            continue
+        # A number may be spread over several words, and end with any of them.
+        spread = not re.search(r"[^\W\d_]", word)
+        run = [*(run if beside and spread else []), (n, digits)][-MOST_DIGITS:]
+        joined = "".join(d for _, d in run)[-MOST_DIGITS:]
+        if len(joined) > 4:
+            words, length = [], 0
+            for w, d in reversed(run):
+                length += len(d)
+                words.append((w, length))
+            mentions[joined[-KEY_DIGITS:]].append((joined[::-1], words))
+        if not spread:
+            run = []
     labels, i = np.zeros(len(places), np.int64), 0
     for s in spans:
         while i < len(places) and places[i][1] <= s.start:
@@ -108,12 +148,22 @@ def candidate_words(text: str, spans: list[Span]) -> Words:
             if places[j][0] >= s.end:
                 break
             labels[j] = s.kind + 1
+    nodes = _shared_nodes(mentions)
+    skip = [(w, k) for k, words in enumerate(nodes) for w in words]
+    known = np.array([labels[words].max() for words in nodes], np.int64)
     pairs = lambda p: np.array(p, np.int64).reshape(-1, 2)
-    return Words(places, np.array(shapes, np.int64).reshape(-1, 2), pairs(chain), pairs(skip), labels)
+    return Words(places, np.array(shapes, np.int64).reshape(-1, 2), pairs(chain), pairs(skip), labels, known)
+
+
+def _elsewhere(words: Words) -> np.ndarray:
+    """For each word the label that a pattern gave another mention of it (0: none). Addresses of machines have no short form."""
+    labels = np.zeros(len(words.places), np.int64)
+    np.maximum.at(labels, words.skip[:, 0], np.where(words.known == KINDS.index("ip") + 1, 0, words.known)[words.skip[:, 1]])
+    return labels
 
 
 class SkipChainField:
-    """Weights of word shapes, of neighbouring labels, and of labels along skip links."""
+    """Weights of word shapes, of neighbouring labels, and of a word's label beside that of a node it shares."""
 
     def __init__(self):
         n = len(KINDS) + 1
@@ -124,11 +174,15 @@ class SkipChainField:
         offsets = np.cumsum([0, *(len(w.places) for w in texts)])
         if not offsets[-1]:
             return self
-        shapes, labels = np.concatenate([w.shapes for w in texts]), np.concatenate([w.labels for w in texts])
-        links = [np.concatenate([getattr(w, kind) + o for w, o in zip(texts, offsets)]) for kind in ("chain", "skip")]
+        shapes = np.concatenate([w.shapes for w in texts])
+        # Nodes come after all words. What a pattern found in full is the same in its other mentions.
+        nodes = offsets[-1] + np.cumsum([0, *(len(w.known) for w in texts)])
+        links = [np.concatenate([w.chain + o for w, o in zip(texts, offsets)]), np.concatenate([w.skip + (o, k) for w, o, k in zip(texts, offsets, nodes)])]
+        labels = np.concatenate([*(np.where(w.labels > 0, w.labels, _elsewhere(w)) for w in texts), *(w.known for w in texts)])
         gold = np.eye(len(KINDS) + 1)[labels]
         for _ in range(STEPS):
-            energy = self.shape[shapes].sum(axis=1)
+            energy = np.zeros(gold.shape)
+            energy[:len(shapes)] = self.shape[shapes].sum(axis=1)
             for weights, pairs in zip((self.chain, self.skip), links):
                 np.add.at(energy, pairs[:, 0], weights[:, labels[pairs[:, 1]]].T)
                 np.add.at(energy, pairs[:, 1], weights[labels[pairs[:, 0]]])
@@ -137,7 +191,7 @@ class SkipChainField:
             seen = np.bincount(shapes.ravel(), minlength=SHAPES)[:, None] + 5.0
             pull = np.zeros_like(self.shape)
             for column in shapes.T:
-                np.add.at(pull, column, miss)
+                np.add.at(pull, column, miss[:len(shapes)])
             self.shape += rate * (pull - 0.05 * self.shape) / seen
             for weights, pairs in zip((self.chain, self.skip), links):
                 if len(pairs):
@@ -147,22 +201,30 @@ class SkipChainField:
 
     def beliefs(self, words: Words) -> np.ndarray:
         """Label probabilities of each word after loopy message passing; pattern labels are given."""
-        own = self.shape[words.shapes].sum(axis=1)
-        fixed = words.labels > 0
+        n = len(words.places)
+        own = np.zeros((n + len(words.known), len(KINDS) + 1))
+        own[:n] = self.shape[words.shapes].sum(axis=1)
+        elsewhere = _elsewhere(words)
+        own[np.flatnonzero(elsewhere), elsewhere[elsewhere > 0]] += SAME
+        given = np.concatenate([words.labels, words.known])
+        fixed = given > 0
         own[fixed] = -50.0
-        own[fixed, words.labels[fixed]] = 0.0
-        pairs = np.concatenate([words.chain, words.skip])
+        own[fixed, given[fixed]] = 0.0
+        pairs = np.concatenate([words.chain, words.skip + (0, n)])
         tables = np.concatenate([np.broadcast_to(self.chain, (len(words.chain), *self.chain.shape)), np.broadcast_to(self.skip, (len(words.skip), *self.skip.shape))])
         source, target = np.concatenate([pairs[:, 0], pairs[:, 1]]), np.concatenate([pairs[:, 1], pairs[:, 0]])
         tables = np.concatenate([tables, tables.transpose(0, 2, 1)])
         messages, back = np.zeros((len(source), own.shape[1])), np.roll(np.arange(len(source)), len(pairs))
-        belief = own
-        for _ in range(MESSAGE_ROUNDS if len(pairs) else 0):
+        belief, change, share, rounds = own, np.inf if len(pairs) else 0.0, 0.5, 0
+        while change > SETTLED:
             sent = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + tables, axis=1)
-            messages = 0.5 * messages + 0.5 * (sent - sent.max(axis=1, keepdims=True))
+            moved = share * (sent - sent.max(axis=1, keepdims=True) - messages)
+            messages, change, rounds = messages + moved, np.abs(moved).max(), rounds + 1
+            if rounds > len(own) + 50:  # every message could have crossed the text: those that still swing are slowed down
+                share *= 0.9
             belief = own.copy()
             np.add.at(belief, target, messages)
-        p = np.exp(belief - belief.max(axis=1, keepdims=True))
+        p = np.exp(belief[:n] - belief[:n].max(axis=1, keepdims=True))
         return p / p.sum(axis=1, keepdims=True)
 
     def spans(self, text: str) -> tuple[list[Span], list[Span]]:

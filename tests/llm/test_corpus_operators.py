@@ -231,3 +231,14 @@ def test_elements_with_many_open_ones_inside_are_closed():
     assert [t for t, _ in blocks] == ["Bold words."] * 300 + ["Nice one."]
     assert all("in article" in f for _, f in blocks[:300])
     assert "in article" not in blocks[300][1] and "named comments" in blocks[300][1]
+
+
+@pytest.mark.parametrize("short", ["499 555 6503", "(499) 555-6503", "555 6503"])
+def test_every_short_mention_of_a_number_is_found(short):
+    # Made-up contact data.
+    draw = random.Random(8)
+    plain = [f"+1 {draw.randint(200, 999)} {draw.randint(200, 999)} {draw.randint(1000, 9999)} costs {draw.randint(100, 999)} or {draw.randint(100, 999)} {draw.randint(1000, 9999)} coins" for _ in range(300)]
+    field = personal_data.SkipChainField().fit([personal_data.candidate_words(t, personal_data.pattern_spans(t)) for t in plain])
+    text = "call +1 499 555 6503 now" + f" , later {short} or 731 2204 coins" * 40
+    base, every = field.spans(text)
+    assert len(base) == 1 and [text[s.start:s.end] for s in every] == ["+1 499 555 6503"] + [short] * 40
