@@ -8,7 +8,9 @@
 3. Shingles are hashed into groups, and the counts a group make a node a point. Nodes with a common
    shingle are searched through an R-tree over these points: the coordinate minima of two points, summed,
    bound the overlap of their sets, and those of a point and a tree node's largest corner bound it for all below.
-4. What survives is joined into clusters, and inside each the links are verified on the whole sets.
+4. What survives is joined into clusters, and inside each the links are verified on the whole sets. A large
+   cluster is dealt into blocks of bounded size: twice at random, which joins most near copies. Of those left over, texts that share less than 0.8 of their
+   shingles with the cluster link with nothing, and each block of the others meets every other block.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ FANOUT = 16
 BLOCK_POINTS = 512
 #: Shingles that are sorted at a time while a cluster is verified.
 SHINGLES_AT_ONCE = 1 << 20
+#: About so many shingles make a block of a cluster; a task verifies two blocks at most.
+BLOCK_SHINGLES = 1 << 21
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
@@ -330,6 +334,66 @@ def _verified(cluster: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(root)], ["node", "root"])
 
 
+def _held_shingles(texts: DataFrame) -> DataFrame:
+    """``root, node, shingle`` for every distinct shingle of texts with ``root, node``."""
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for root, node, text in zip(batch.column("root").to_pylist(), batch.column("node").to_pylist(), batch.column("text")):
+                shingles = shingle_set(text.as_py())
+                if _node_id(shingles) == node:  # where an id repeats, its other texts come along
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), x)) for x in (root, node)] + [pa.array(shingles.view(np.int64))], ["root", "node", "shingle"])
+
+    return texts.select("root", "node", "text").mapInArrow(hold, "root long, node long, shingle long")
+
+
+def _blocks(shingles: Column) -> Column:
+    return F.ceil(shingles / BLOCK_SHINGLES).cast("int")
+
+
+def _true_groups(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``node, root`` for the nodes of all clusters, split into the components of their true links.
+
+    ``members`` has ``root, node, n, doc_id``, the last that of a row with the node's text."""
+
+    def with_texts(placed: DataFrame) -> DataFrame:
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").alias("d").join(placed.alias("c"), F.expr("d.doc_id <=> c.doc_id")).select("c.*", "d.text")
+
+    def verified(placed: DataFrame, spots: Column) -> DataFrame:
+        """Links between texts that share one of their ``spots`` in a cluster."""
+        texts = with_texts(placed.withColumn("spots", spots)).select("root", F.explode("spots").alias("spot"), "node", "text")
+        return texts.groupBy("root", "spot").applyInArrow(_verified, "node long, root long")
+
+    # There are fewer large clusters than blocks in the corpus.
+    large = stored(members.groupBy("root").agg(_blocks(F.sum("n")).alias("blocks")).where("blocks > 1"), "large-clusters")
+    placed = members.join(F.broadcast(large), "root", "left")
+    deal = lambda turn: F.struct(F.lit(turn).alias("a"), F.pmod(F.xxhash64("node", F.lit(turn)), F.col("blocks")).cast("int").alias("b"))
+    whole = F.array(F.struct(F.lit(0).alias("a"), F.lit(0).alias("b")))
+    links = stored(verified(placed, F.when(F.col("blocks").isNull(), whole).otherwise(F.array(deal(0), deal(1)))), "duplicate-links")
+    if large.isEmpty():
+        return links
+
+    joined = connected(links.toDF("a", "b"))
+    parts = stored(members.join(F.broadcast(large.select("root")), "root").join(joined.toDF("node", "part"), "node", "left").withColumn("part", F.coalesce("part", "node")), "cluster-parts")
+    sizes = parts.groupBy("root", "part").agg(F.sum("n").alias("n"))
+    split = sizes.groupBy("root").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n")).where("n > most")
+    split = stored(split.select("root", "main", "most"), "split-clusters")
+    parts = parts.join(F.broadcast(split), "root")
+    held = _held_shingles(with_texts(parts.select("root", "node", "doc_id")))
+    shared = held.groupBy("root", "shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("root", "shingle")
+    linkable = held.join(shared, ["root", "shingle"]).groupBy("node").agg(F.count("*").alias("shared"))
+    parts = stored(parts.join(linkable, "node").where("part = main or 5 * shared >= 4 * n"), "linkable-parts")
+    rest = parts.where("part != main").groupBy("root").agg(_blocks(F.sum("n")).alias("others"))
+    parts = parts.join(F.broadcast(rest), "root").withColumn("mains", _blocks(F.col("most")))
+    # Blocks of the largest part follow those of the others. They don't meet each other, as they are joined already.
+    main, own = F.col("part") == F.col("main"), F.xxhash64("node", F.lit(2))
+    block = F.when(main, F.col("others") + F.pmod(own, F.col("mains"))).otherwise(F.pmod(own, F.col("others"))).cast("int")
+    met = F.sequence(F.lit(0), F.when(main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1)
+    pairs = F.transform(F.filter(met, lambda b: b != F.col("block")), lambda b: F.struct(F.least(b, "block").alias("a"), F.greatest(b, "block").alias("b")))
+    more = stored(verified(parts.withColumn("block", block), pairs), "duplicate-links")
+    return connected(links.union(more).toDF("a", "b"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id``, ``text``; other columns are ignored),
     with ``row_key`` (of its id and text) and ``represents``, true for the row that stands for its group.
@@ -347,9 +411,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     points = shared.join(distinct.select("node", "n", "step", "point"), "node").select("shingle", "node", "n", "step", "point")
     clusters = stored(connected(_search_groups(points.repartition("shingle").sortWithinPartitions("shingle"))), "shingle-clusters")
     # One text for each node is enough. Its row is found by doc_id, and by its node where ids repeat.
-    chosen = clusters.join(nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").alias("d").join(chosen.alias("c"), F.expr("d.doc_id <=> c.doc_id")).select("c.root", "c.node", "d.text")
-    roots = stored(texts.groupBy("root").applyInArrow(_verified, "node long, root long"), "duplicate-roots")
+    members = stored(clusters.join(nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n")), "node"), "cluster-members")
+    roots = stored(_true_groups(docs, members), "duplicate-roots")
     placed = stored(sketches.select("doc_id", "row_key", "n", "node").join(roots, "node", "left").select("doc_id", "row_key", "n", F.coalesce("root", "node").alias("root")), "duplicate-places")
     row = F.struct("doc_id", "row_key")
     # Rows without an id stand for a group only if it has no other.

@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -242,3 +243,28 @@ def test_every_short_mention_of_a_number_is_found(short):
     text = "call +1 499 555 6503 now" + f" , later {short} or 731 2204 coins" * 40
     base, every = field.spans(text)
     assert len(base) == 1 and [text[s.start:s.end] for s in every] == ["+1 499 555 6503"] + [short] * 40
+
+
+def test_large_clusters_are_verified_in_bounded_blocks(spark, monkeypatch):
+    verified, most = near_duplicates._verified, 12_000
+
+    def bounded(cluster: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(cluster)
+        if sum(len(near_duplicates.shingle_set(t)) for b in batches for t in b.column("text").to_pylist()) > most:
+            raise ValueError("a task holds too much of a cluster")
+        yield from verified(iter(batches))
+
+    monkeypatch.setattr(near_duplicates, "_verified", bounded)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 3000, raising=False)
+    draw = random.Random(10)
+    copied, drifting = prose(draw, 200).split(), prose(draw, 200).split()
+    texts = []
+    for i in range(90):
+        changed = list(copied)
+        changed[draw.randrange(200)] = prose(draw, 1)
+        drifting[2 * i % 200] = f"new{i}"  # links with the texts just before it only
+        drifting[(2 * i + 90) % 200] = f"more{i}"
+        texts += [" ".join(changed), " ".join(drifting)]
+    rows = list(enumerate(texts, 1))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect())) == near_duplicate_oracle(rows)
