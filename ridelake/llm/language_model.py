@@ -7,18 +7,16 @@ once in 50 times. It is built in parts of bounded size, one a task, and broadcas
 a worker holds one at a time: the filter grows with the corpus, the memory it needs doesn't.
 
 Probabilities of longer n-grams lean on those of shorter ones, the more so the rarer the words before were seen.
+Words are told apart by 64-bit hashes, and each one's exact count is kept beside the filter.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,22 +35,18 @@ STEPS = np.unique([m << k for k in range(50) for m in (1, 3)]).astype(np.float64
 #: What a number of entries says of the count.
 COUNTS = np.concatenate([[0], (STEPS[:-1] + STEPS[1:] - 1) / 2])
 BITS_PER_ENTRY = 10
-#: N-grams in one part of the filter, counted with repeats; a task builds one part at a time.
-PART_NGRAMS = 1 << 22
+#: Bytes of text for each part of the filter; a task builds one part at a time.
+PART_TEXT = 1 << 24
 #: Bytes of the filter that a worker holds at a time.
-VOLUME_BYTES = 1 << 26
-#: Tokens that a worker looks up together.
-TOKENS_AT_ONCE = 1 << 21
-WORDS_AT_ONCE = 500_000
-#: The most frequent words, each of 64 bytes at most, go to all workers with their exact counts.
-FREQUENT_WORDS = 100_000
+VOLUME_BYTES = 1 << 25
+#: Tokens that a worker counts or looks up together, and keys that it looks up in one go.
+TOKENS_AT_ONCE = 1 << 20
+KEYS_AT_ONCE = 1 << 16
+#: Workers know the exact count of one word for each value of so many leading bits of its hash: the most frequent one.
+COMMON_BITS = 19
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
-def _words(text: pa.StringScalar) -> list[bytes]:
-    return [*(text.as_buffer().to_pybytes().lower().split() if text.is_valid else ()), END]
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * _MIX[1]
     x = (x ^ (x >> np.uint64(27))) * _MIX[2]
@@ -60,61 +54,60 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 class Tokens:
-    """The tokens of several texts in a row."""
+    """The tokens of several texts in a row, as 64-bit keys."""
 
-    def __init__(self, texts: list[list[bytes]]):
+    def __init__(self, texts: list[np.ndarray]):
         self.sizes = np.array([len(t) for t in texts])
         self.starts = np.cumsum(self.sizes) - self.sizes
-        words = list(chain.from_iterable(texts))
-        self.distinct = list(dict.fromkeys(words))
-        number = dict(zip(self.distinct, range(len(self.distinct))))
-        self.ids = np.fromiter(map(number.__getitem__, words), np.int32, len(words))
+        self.words = _mixed(np.concatenate(texts).view(np.uint64) + _MIX[0])
         #: How many tokens of its text precede each one.
-        self.before = np.arange(len(words)) - np.repeat(self.starts, self.sizes)
+        self.before = np.arange(len(self.words)) - np.repeat(self.starts, self.sizes)
 
     def ngrams(self) -> np.ndarray:
-        """A row of 64-bit keys each for the words, word pairs and word triples that end at every token; 0 where there is none."""
-        keys = np.zeros((3, len(self.ids)), np.uint64)
-        keys[0] = _mixed(np.fromiter(map(xxhash.xxh3_64_intdigest, self.distinct), np.uint64, len(self.distinct)))[self.ids]
+        """A row of keys each for the words, word pairs and word triples that end at every token; 0 where there is none."""
+        keys = np.zeros((3, len(self.words)), np.uint64)
+        keys[0] = self.words
         for n in (1, 2):
-            keys[n, 1:] = _mixed(keys[n - 1, :-1] * _MIX[0] + keys[0, 1:])
+            keys[n, 1:] = _mixed(keys[n - 1, :-1] * _MIX[0] + self.words[1:])
             keys[n, self.before < n] = 0
         return keys
 
 
 def _texts_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.RecordBatch], Tokens]]:
-    """Slices of the batches with their tokens, about ``TOKENS_AT_ONCE`` at a time."""
+    """Slices of the batches without their ``text``, and its tokens, about ``TOKENS_AT_ONCE`` at a time."""
     held, texts, size = [], [], 0
     for batch in batches:
-        start = 0
-        for i, text in enumerate(batch.column("text")):
-            texts.append(_words(text))
-            size += len(texts[-1])
+        start, column, rest = 0, batch.column("text"), batch.drop_columns(["text"])
+        for i, text in enumerate(column):
+            words = [*(text.as_buffer().to_pybytes().lower().split() if text.is_valid else ()), END]
+            # Python's workers share one hash seed, which Spark sets.
+            texts.append(np.fromiter(map(hash, words), np.int64, len(words)))
+            size += len(words)
             if size >= TOKENS_AT_ONCE:
-                yield [*held, batch.slice(start, i + 1 - start)], Tokens(texts)
+                yield [*held, rest.slice(start, i + 1 - start)], Tokens(texts)
                 held, texts, size, start = [], [], 0, i + 1
-        held.append(batch.slice(start))
+        held.append(rest.slice(start))
     if texts:
         yield held, Tokens(texts)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
-    listed = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-    for batch in batches:
-        for text in batch.column("text"):
-            counts.update(_words(text))
-            if len(counts) > WORDS_AT_ONCE:
-                yield listed()
-                counts.clear()
-    yield listed()
-
-
 def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
-    """The filter part for each key; it rises with the key. Within a part, a key's lower half tells it apart."""
+    """The part for each key; it rises with the key. Within a part of the filter, a key's lower half tells it apart."""
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, with the counts of equal ones added."""
+    if keys.dtype == np.uint32:  # both fit one number, and numbers sort many times faster than their places
+        both = np.sort(keys.astype(np.uint64) << np.uint64(32) | counts.astype(np.uint64))
+        keys, counts = both >> np.uint64(32), (both & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    else:
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+    new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[new], np.add.reduceat(counts, new) if len(new) else counts
+
+
 def _spots(keys: np.ndarray, step: int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """Where the filter keeps an n-gram's entry for a step: which of ``sizes`` 64-bit words, and four bits in it."""
     x = _mixed((keys & np.uint64(0xFFFFFFFF)) + np.uint64((step + 1) * int(_MIX[0]) % (1 << 64)))
@@ -125,12 +118,13 @@ def _spots(keys: np.ndarray, step: int, sizes: np.ndarray | int) -> tuple[np.nda
 
 
 def build_part(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A filter part for n-grams with their counts; repeated keys add up."""
-    keys, where = np.unique(keys, return_inverse=True)
-    entries = np.searchsorted(STEPS, np.bincount(where, counts), side="right")
+    """A part of the filter for distinct n-grams with their counts."""
+    entries = np.searchsorted(STEPS, counts, side="right")
     part = np.zeros(int(entries.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
     for step in range(int(entries.max(initial=0))):
-        np.bitwise_or.at(part, *_spots(keys[entries > step], step, len(part)))
+        some = keys[entries > step]
+        for i in range(0, len(some), KEYS_AT_ONCE):
+            np.bitwise_or.at(part, *_spots(some[i:i + KEYS_AT_ONCE], step, len(part)))
     return part
 
 
@@ -144,13 +138,15 @@ class Volume:
 
     def entries(self, keys: np.ndarray, parts: np.ndarray) -> np.ndarray:
         """How many entries each key has here, given the part it belongs to."""
-        found, rest, step = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
-        starts, sizes = self.starts[parts - self.first], self.sizes[parts - self.first]
-        while len(rest):
-            spots, bits = _spots(keys[rest], step, sizes[rest])
-            rest = rest[self.bits[starts[rest] + spots] & bits == bits]
-            step += 1
-            found[rest] = step
+        found = np.zeros(len(keys), np.uint8)
+        for i in range(0, len(keys), KEYS_AT_ONCE):
+            some, part = keys[i:i + KEYS_AT_ONCE], parts[i:i + KEYS_AT_ONCE] - self.first
+            starts, sizes, rest, step = self.starts[part], self.sizes[part], np.arange(len(some)), 0
+            while len(rest):
+                spots, bits = _spots(some[rest], step, sizes[rest])
+                rest = rest[self.bits[starts[rest] + spots] & bits == bits]
+                step += 1
+                found[i + rest] = step
         return found
 
 
@@ -158,29 +154,27 @@ class Volume:
 class LanguageModel:
     """What :func:`learn_language_model` has gathered from a corpus."""
 
-    vocabulary: DataFrame  #: Every ``word`` (UTF-8 bytes, A-Z in lower case; the end is empty) with its exact count ``n``.
+    vocabulary: DataFrame  #: Every word's ``word`` (a hash) and exact count ``n``.
     tokens: int
     types: int
-    frequent: Broadcast[dict[bytes, int]]
+    #: Hashes and counts of common words, each at the place that its leading bits give.
+    common: Broadcast[tuple[np.ndarray, np.ndarray]]
     parts: int
-    #: Where each volume's parts end, and the volume.
+    #: The filter: where each volume's parts end, and the volume.
     volumes: list[tuple[int, Broadcast[Volume]]]
 
-    def share(self, counts: np.ndarray) -> np.ndarray:
-        """The smoothed share of tokens with such counts."""
-        return (counts + UNSEEN) / (self.tokens + UNSEEN * (self.types + 1))
-
 
 def _ngram_counts(keys: np.ndarray, volumes: list[tuple[int, Broadcast[Volume]]], parts: int) -> np.ndarray:
-    distinct, where = np.unique(keys, return_inverse=True)
-    part, entries, start = _part_of(distinct, parts), np.zeros(len(distinct), np.int64), 0
-    for end, volume in volumes:
-        stop = int(np.searchsorted(part, end))
-        entries[start:stop] = volume.value.entries(distinct[start:stop], part[start:stop])
+    """What the filter says of how often each n-gram was seen."""
+    part, found = _part_of(keys, parts), np.zeros(len(keys), np.uint8)
+    turn = np.searchsorted([end for end, _ in volumes], part, side="right").astype(np.uint16)
+    order = np.argsort(turn, kind="stable")
+    for (_, volume), own in zip(volumes, np.split(order, np.cumsum(np.bincount(turn, minlength=len(volumes)))[:-1])):
+        if len(own):
+            found[own] = volume.value.entries(keys[own], part[own])
         if len(volumes) > 1:
-            del volume._value  # read again from the worker's disk when its turn comes
-        start = stop
-    return COUNTS[np.where(distinct == 0, 0, entries)][where].reshape(keys.shape)
+            volume.__dict__.pop("_value", None)  # read again from the worker's disk when its turn comes
+    return COUNTS[np.where(keys == 0, 0, found)]
 
 
 def learn_language_model(docs: DataFrame, least_count: int = 1) -> LanguageModel:
@@ -192,44 +186,66 @@ def learn_language_model(docs: DataFrame, least_count: int = 1) -> LanguageModel
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select("text")
-    vocabulary = stored(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    tokens, types = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = vocabulary.where(F.octet_length("word") <= 64).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    parts = -(-3 * tokens // PART_NGRAMS) or 1
+    parts = texts.agg(F.ceil(F.sum(F.octet_length("text").cast("long")) / PART_TEXT)).first()[0] or 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, some in _texts_at_once(batches):
-            keys, counts = np.unique(some.ngrams(), return_counts=True)
-            part = _part_of(keys, parts)
-            cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
-            each = lambda x: [x[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]], pa.int32()), pa.array(each(keys & np.uint64(0xFFFFFFFF)), pa.binary()),
-                                              pa.array(each(counts), pa.binary())], ["part", "keys", "counts"])
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for exact, keys, dtype in ((True, some.words, np.uint64), (False, some.ngrams().ravel(), np.uint32)):
+                keys, counts = np.unique(keys, return_counts=True)
+                part = _part_of(keys, parts)
+                cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+                each = lambda x, kind: pa.array([x[a:b].astype(kind).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([exact] * (len(cuts) - 1)), pa.array(part[cuts[:-1]], pa.int32()), each(keys & np.uint64(np.iinfo(dtype).max), dtype),
+                                                  each(counts, np.uint32)], ["exact", "part", "keys", "counts"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
-        keys, counts = (np.frombuffer(b"".join(chain.from_iterable(b.column(c).to_pylist() for b in batches)), np.uint32) for c in ("keys", "counts"))
-        seen = build_part(keys.astype(np.uint64), counts) if least_count < 2 else build_part(*_frequent_keys(keys, counts, least_count))
-        yield pa.RecordBatch.from_pydict({"part": batches[0].column("part")[:1], "bits": [seen.tobytes()]})
-
-    built = stored(texts.mapInArrow(count, "part int, keys binary, counts binary").groupBy("part").applyInArrow(build, "part int, bits binary"), "ngram-filter")
-    sizes = dict(built.select("part", F.octet_length("bits")).collect())
+        exact, part = (batches[0].column(c)[0].as_py() for c in ("exact", "part"))
+        joined = lambda name, dtype: np.frombuffer(b"".join(x.as_buffer() for b in batches for x in b.column(name)), dtype)
+        keys, counts = _summed(joined("keys", np.uint64 if exact else np.uint32), joined("counts", np.uint32).astype(np.int64))
+        if exact:
+            # Of words with the same leading bits, the last is the most frequent.
+            place = keys >> np.uint64(64 - COMMON_BITS)
+            order = np.lexsort((counts, place))
+            common = order[np.append(place[order][1:] != place[order][:-1], True)]
+            row = {"words": keys.tobytes(), "counts": counts.tobytes(), "n": int(counts.sum()), "types": len(keys),
+                   "common": keys[common].tobytes(), "common_counts": counts[common].tobytes(), "bits": None}
+        else:
+            kept = counts >= least_count
+            row = {"bits": build_part(keys[kept], counts[kept]).tobytes()}
+        yield pa.RecordBatch.from_pylist([{"part": part, **row}], schema=gathered)
+
+    gathered = pa.schema([("part", pa.int32()), ("bits", pa.binary()), ("n", pa.int64()), ("types", pa.int64()),
+                          *((c, pa.binary()) for c in ("words", "counts", "common", "common_counts"))])
+    schema = "part int, bits binary, n long, types long, words binary, counts binary, common binary, common_counts binary"
+    counted = texts.mapInArrow(count, "exact boolean, part int, keys binary, counts binary")
+    built = stored(counted.groupBy("exact", "part").applyInArrow(gather, schema), "ngram-counts")
+
+    sizes = dict(built.where("bits is not null").select("part", F.octet_length("bits")).collect())
     volumes, first, size = [], 0, 0
     for part in range(parts):
         size += sizes.get(part, 8)
         if part + 1 == parts or size + sizes.get(part + 1, 8) > VOLUME_BYTES:
-            held = built.where(F.col("part").between(first, part)).toArrow()
+            held = built.where(F.col("part").between(first, part)).where("bits is not null").select("part", "bits").toArrow()
             held = {p.as_py(): np.frombuffer(b.as_buffer(), np.uint64) for p, b in zip(held["part"], held["bits"])}
-            volumes.append((part + 1, spark.sparkContext.broadcast(Volume(first, [held.get(p, np.zeros(1, np.uint64)) for p in range(first, part + 1)]))))
+            volume = Volume(first, [held.get(p, np.zeros(1, np.uint64)) for p in range(first, part + 1)])
+            volumes.append((part + 1, spark.sparkContext.broadcast(volume)))
             first, size = part + 1, 0
-    known = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
-    return LanguageModel(vocabulary, tokens, types, spark.sparkContext.broadcast(known), parts, volumes)
+    words = built.where("words is not null")
+    # At most one word for each place comes from a part, and parts share only the places at their ends.
+    common, places = words.select("n", "types", "common", "common_counts").collect(), (np.zeros(1 << COMMON_BITS, np.uint64), np.zeros(1 << COMMON_BITS, np.int64))
+    for row in common:
+        keys = np.frombuffer(row.common, np.uint64)
+        where = (keys >> np.uint64(64 - COMMON_BITS)).astype(np.int64)
+        places[0][where], places[1][where] = keys, np.frombuffer(row.common_counts, np.int64)
 
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in zip(batch.column("words"), batch.column("counts")):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(x.as_buffer(), np.int64)) for x in (keys, counts)], ["word", "n"])
 
-def _frequent_keys(keys: np.ndarray, counts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    keys, where = np.unique(keys, return_inverse=True)
-    counts = np.bincount(where, counts)
-    return keys[counts >= least].astype(np.uint64), counts[counts >= least]
+    vocabulary = words.select("words", "counts").mapInArrow(listed, "word long, n long")
+    return LanguageModel(vocabulary, sum(r.n for r in common), sum(r.types for r in common), spark.sparkContext.broadcast(places), parts, volumes)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -240,31 +256,37 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Null and blank texts have one token. Repeated rows and rows without an id are scored like any other.
     """
     ship_package(docs.sparkSession)
-    share, frequent, volumes, parts = LanguageModel(None, model.tokens, model.types, None, 0, []).share, model.frequent, model.volumes, model.parts
+    common, volumes, parts, all_ = model.common, model.volumes, model.parts, model.tokens + UNSEEN * (model.types + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, some in _texts_at_once(batches):
-            exact = np.fromiter((frequent.value.get(w, -1) for w in some.distinct), np.int64, len(some.distinct))
+            words, counts = common.value
+            place = (some.words >> np.uint64(64 - COMMON_BITS)).astype(np.int64)
+            exact = np.where(words[place] == some.words, counts[place], 0)
+            rare = np.flatnonzero(exact == 0)
             total = lambda of_tokens: np.add.reduceat(of_tokens, some.starts)
-            one, two, three = _ngram_counts(some.ngrams(), volumes, parts)
-            likely = np.minimum(share(one), 1)
-            for n, (counts, shorter, strength) in enumerate(((two, one, STRENGTHS[0]), (three, two, STRENGTHS[1])), 1):
+            base = np.log10((exact + UNSEEN) / all_)
+            shorter = exact.astype(np.float64)
+            keys = some.ngrams()
+            shorter[rare] = _ngram_counts(keys[0, rare], volumes, parts)
+            likely = np.minimum((shorter + UNSEEN) / all_, 1)
+            for n, (seen, strength) in enumerate(zip(_ngram_counts(keys[1:].ravel(), volumes, parts).reshape(2, -1), STRENGTHS), 1):
                 context = np.append(0, shorter[:-1])
-                likely = np.where(some.before >= n, (np.minimum(counts, context) + strength * likely) / (context + strength), likely)
-            # Words that aren't frequent wait for their exact counts.
-            rare = np.flatnonzero(exact[some.ids] < 0)
+                likely = np.where(some.before >= n, (np.minimum(seen, context) + strength * likely) / (context + strength), likely)
+                shorter = seen
+            # Words that workers don't know wait for their exact counts.
             text = np.searchsorted(some.starts, rare, side="right") - 1
-            pairs, counts = np.unique(text * len(some.distinct) + some.ids[rare], return_counts=True)
-            ends = np.searchsorted(pairs, np.arange(len(some.sizes) + 1) * len(some.distinct))
-            words = pa.array(some.distinct, pa.binary()).take(pa.array(pairs % len(some.distinct)))
+            order = np.lexsort((some.words[rare], text))
+            text, waiting = text[order], some.words[rare][order]
+            new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (waiting[1:] != waiting[:-1]))[:len(text)])
+            pairs = pa.StructArray.from_arrays([pa.array(waiting[new].view(np.int64)), pa.array(np.diff(np.append(new, len(text))))], ["word", "times"])
             column = lambda name: pa.concat_arrays([b.column(name) for b in rows])
             yield pa.RecordBatch.from_arrays([
-                column("row"), column("doc_id"), pa.array(some.sizes), pa.array(total((exact > 0).astype(np.int64)[some.ids])),
-                pa.array(total(np.log10(share(np.maximum(exact, 0)))[some.ids])), pa.array(total(np.log10(likely))),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([words, pa.array(counts, pa.int64())], ["word", "times"]))],
+                column("row"), column("doc_id"), pa.array(some.sizes), pa.array(total((exact > 0).astype(np.int64))), pa.array(total(base)), pa.array(total(np.log10(likely))),
+                pa.ListArray.from_arrays(pa.array(np.searchsorted(text[new], np.arange(len(some.sizes) + 1)), pa.int32()), pairs)],
                 ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
-    schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<struct<word: binary, times: long>>"
+    schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<struct<word: long, times: long>>"
     scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, schema), "text-scores")
     more = scored.select("row", F.inline("rare")).join(model.vocabulary, "word").groupBy("row").agg(
         F.sum("times").alias("known"), F.sum(F.col("times") * F.log10((F.col("n") + UNSEEN) / UNSEEN)).alias("more"))

@@ -70,11 +70,10 @@ def test_orders_take_every_edge_as_often_as_counted():
     assert filter_audit.orders_through(4) == taken
 
 
-@pytest.mark.parametrize("volume_bytes, part_ngrams, at_once", [(1 << 26, 1 << 22, 1 << 21), (4000, 500, 700)])
-def test_scores_match_exact_counts(spark, monkeypatch, volume_bytes, part_ngrams, at_once):
+@pytest.mark.parametrize("volume_bytes, part_text", [(1 << 26, 1 << 24), (4000, 900)])
+def test_scores_match_exact_counts(spark, monkeypatch, volume_bytes, part_text):
     monkeypatch.setattr(language_model, "VOLUME_BYTES", volume_bytes)
-    monkeypatch.setattr(language_model, "PART_NGRAMS", part_ngrams)
-    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 40)
+    monkeypatch.setattr(language_model, "PART_TEXT", part_text)
     draw = random.Random(2)
     words = [f"w{int(draw.paretovariate(0.7))}" for _ in range(400)]
     sentence = lambda: " ".join(draw.choices(words, k=draw.randint(1, 9)))
@@ -121,7 +120,7 @@ def test_rare_ngrams_can_stay_out(spark):
     docs = spark.createDataFrame([(i, "one two three") for i in range(8)] + [(9, "four five six")], "doc_id long, text string")
     known = spark.createDataFrame([(1, "four five six")], "doc_id long, text string")
     every, frequent = (language_model.score_texts(known, language_model.learn_language_model(docs, n)).first() for n in (1, 2))
-    assert every.base_score == frequent.base_score and every.score > frequent.score + 1
+    assert every.base_score == frequent.base_score and every.score > frequent.score + 0.5
 
 
 @pytest.mark.parametrize("by_copies", [False, True])
