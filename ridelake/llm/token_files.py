@@ -18,7 +18,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,9 @@ BLOCK = 1024
 FILE_IDS = 1 << 20
 #: Share of a block's ids that fit the packed width; the others are exceptions.
 FITTING = 0.95
-REMEMBERED_PIECES = 500_000
+#: Pieces of words that a worker remembers take about so many bytes before it starts afresh, Python's own among them.
+REMEMBERED_BYTES = 1 << 26
+PIECE_BYTES = 200
 #: Texts are split into words so many characters at a time, or one text at a time if it is longer.
 SPLIT_CHARS = 1 << 20
 #: Blocks that are packed or unpacked at a time.
@@ -152,6 +154,7 @@ class WordEncoder:
         self.merges = Tokenizer(self.library.model)
         self.merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
+        self.remembered = 0
 
     def _split(self, text: str) -> list[str]:
         if self.SIMPLE.fullmatch(text) and "<|" not in text:
@@ -165,7 +168,8 @@ class WordEncoder:
             for i in range(0, len(asked), 10_000):
                 some = asked[i:i + 10_000]
                 found = library.encode_batch_fast(some, add_special_tokens=False)
-                self.known.update((p, np.array(f.ids, np.uint32).tobytes()) for p, f in zip(some, found))
+                self.known.update(new := {p: np.array(f.ids, np.uint32).tobytes() for p, f in zip(some, found)})
+                self.remembered += PIECE_BYTES * len(new) + sum(map(len, new)) + sum(map(len, new.values()))
 
     def encode(self, texts: Iterable[str | None], end_id: int) -> Iterator[np.ndarray]:
         """Each text's ids, with ``end_id`` after them."""
@@ -181,16 +185,24 @@ class WordEncoder:
         yield from self._encode_pieces(some, end)
 
     def _encode_pieces(self, texts: list[list[str]], end: bytes) -> Iterator[np.ndarray]:
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known = {}
+        if self.remembered > REMEMBERED_BYTES:
+            self.known, self.remembered = {}, 0
         self._learn(list(set().union(*texts).difference(self.known)))
         for pieces in texts:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)) + end, np.uint32)
 
 
-@lru_cache(maxsize=2)
-def _word_encoder(spec: str) -> WordEncoder:
-    return WordEncoder(spec)
+class SharedTokenizer:
+    """A tokenizer file's text and the encoder that a worker builds from it.
+
+    Workers hold it through a broadcast, so the encoder and what it remembers go before they read the files back."""
+
+    def __init__(self, spec: str):
+        self.spec = spec
+
+    @cached_property
+    def encoder(self) -> WordEncoder:
+        return WordEncoder(self.spec)
 
 
 def _storage(uri: str) -> tuple[fs.FileSystem, str]:
@@ -211,7 +223,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     spark = docs.sparkSession
     ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
-        spec = spark.sparkContext.broadcast(f.read())
+        tokenizer = spark.sparkContext.broadcast(SharedTokenizer(f.read()))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = _storage(folder)
@@ -227,7 +239,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
         for batch in batches:
             texts = (t.as_py() for t in batch.column("text"))  # one at a time: a batch may hold many long ones
-            for key, ids in zip(batch.column("doc_id").to_pylist(), _word_encoder(spec.value).encode(texts, end_id)):
+            for key, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.value.encoder.encode(texts, end_id)):
                 keys.append(key)
                 waiting.append(ids)
                 size += len(ids)
