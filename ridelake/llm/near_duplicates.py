@@ -4,9 +4,9 @@
 2. Each node lists a fifth of its shingles, those rarest in the corpus first; two sets that overlap enough
    share one of those, whereas a passage that many documents quote seldom gets listed. Rarity is read off a
    table of fixed size, counted over all texts: it sets an order only, so collisions cost time, not links.
-   Only shingles that several nodes list go on.
-3. Shingles are hashed into groups, and the counts a group make a node a point. Nodes with a common
-   shingle are searched through an R-tree over these points: the coordinate minima of two points, summed,
+   Only shingles that several nodes of similar size list go on, and of those with the same nodes just one.
+3. Shingles are hashed into groups, the more the larger the set, and the counts a group make a node a point. Nodes
+   with a common shingle are searched through an R-tree over these points: the coordinate minima of two points, summed,
    bound the overlap of their sets, and those of a point and a tree node's largest corner bound it for all below.
 4. What survives is joined into clusters, and inside each the links are verified on the whole sets. A large
    cluster is dealt into blocks of bounded size: twice at random, which joins most near copies. Of those left over, texts that share less than 0.8 of their
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.staging import stored
@@ -28,7 +28,9 @@ from ridelake.session import ship_package
 from ridelake.workspace import cut_lineage
 
 WORDS = 5
+#: Count groups for sets of up to ``LEAST_SIZE`` shingles. Both are four times as many in each further size class.
 GROUPS = 64
+LEAST_SIZE = 1024
 #: Shingle counts of the corpus are kept for this many ranges of hashes.
 RANGE_BITS = 20
 FANOUT = 16
@@ -72,6 +74,15 @@ def _node_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _size_classes(n: int) -> list[int]:
+    """The size classes in which a set of ``n`` shingles is compared. Two sets that link are small and large by a
+    factor of 1.25 at most, so those just below the next class belong to it as well."""
+    own = 0
+    while n > LEAST_SIZE << 2 * own:
+        own += 1
+    return [own, own + 1] if 5 * n >= 4 * (LEAST_SIZE << 2 * own) else [own]
+
+
 def _links(overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Whether 100 * overlap >= 80 * union, given both sizes added."""
     return 9 * overlap >= 4 * sizes
@@ -194,19 +205,21 @@ def _sketches(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
             rows = []
             for text in batch.column("text"):
                 s = shingle_set(text.as_py())
-                counts = np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+                classes = _size_classes(len(s))
+                groups = GROUPS << 2 * classes[-1]
+                counts = np.bincount((s & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
                 step = max(1, -(-int(counts.max()) // 255))  # counts are rounded up to steps that fit a byte
-                rows.append((len(s), _node_id(s) if len(s) else None, step, (-(-counts // step)).astype(np.uint8).tobytes(),
+                rows.append((len(s), _node_id(s) if len(s) else None, classes, step, (-(-counts // step)).astype(np.uint8).tobytes(),
                              s[np.argsort(ranks[_ranges(s)], kind="stable")[:len(s) - -(-4 * len(s) // 5) + 1]].view(np.int64)))
-            n, node, step, point, rare = zip(*rows) if rows else [()] * 5
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(step, pa.int32()),
-                                              pa.array(point, pa.binary()), pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "row_key", "n", "node", "step", "point", "rare"])
+            n, node, classes, step, point, rare = zip(*rows) if rows else [()] * 6
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(classes, pa.list_(pa.int32())), pa.array(step, pa.int32()),
+                                              pa.array(point, pa.binary()), pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "row_key", "n", "node", "classes", "step", "point", "rare"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row_key(), "text").mapInArrow(sketch, "doc_id long, row_key long, n long, node long, step int, point binary, rare array<long>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row_key(), "text").mapInArrow(sketch, "doc_id long, row_key long, n long, node long, classes array<int>, step int, point binary, rare array<long>")
 
 
 def _search_groups(rows: DataFrame) -> DataFrame:
-    """Candidate edges ``a, b`` from rows of ``shingle, node, n, step, point`` that stand together by shingle."""
+    """Candidate edges ``a, b`` from rows of ``class, shingle, node, n, step, point`` that stand together by class and shingle."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
@@ -238,11 +251,22 @@ def _search_groups(rows: DataFrame) -> DataFrame:
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["a", "b"])
 
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        def of_one_class(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+            for batch in batches:
+                classes = np.asarray(batch.column("class"))
+                cuts = [0, *(np.flatnonzero(classes[1:] != classes[:-1]) + 1), len(classes)]
+                yield from ((int(classes[a]), batch.slice(a, b - a)) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+        last_class = None
+        for size_class, batch in of_one_class(batches):
+            if held and size_class != last_class:
+                yield from done(tuple(map(np.concatenate, zip(*held))))
+                held = []
+            last_class, groups = size_class, GROUPS << 2 * size_class
             columns = [np.asarray(batch.column(c)) for c in ("shingle", "node", "n", "step")]
-            points = np.frombuffer(b"".join(batch.column("point").to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int32) * columns[3][:, None].astype(np.int32)
+            # A point of the next class has four times the groups; those with the same lower bits add up.
+            points = np.stack([np.frombuffer(p, np.uint8).reshape(-1, groups).sum(axis=0, dtype=np.int32) for p in batch.column("point").to_pylist()])
+            points *= columns[3][:, None].astype(np.int32)
             points = points.astype(np.int16) if points.max() < 1 << 15 else points
             new = (*columns[:3], points)
             if held and held[-1][0][-1] != new[0][-1]:
@@ -406,10 +430,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = stored(_sketches(docs, _frequency_ranks(docs)), "shingle-sketches")
     nodes = sketches.where("node is not null")
     distinct = nodes.dropDuplicates(["node"])
-    listed = distinct.select("node", F.explode("rare").alias("shingle"))
-    shared = listed.withColumn("holders", F.expr("count(*) over (partition by shingle)")).where("holders > 1")
-    points = shared.join(distinct.select("node", "n", "step", "point"), "node").select("shingle", "node", "n", "step", "point")
-    clusters = stored(connected(_search_groups(points.repartition("shingle").sortWithinPartitions("shingle"))), "shingle-clusters")
+    listed = distinct.select("node", "classes", F.explode("rare").alias("shingle")).select("node", F.explode("classes").alias("class"), "shingle")
+    group = Window.partitionBy("class", "shingle")
+    shared = listed.select("*", F.count("*").over(group).alias("holders"), *[F.bit_xor(F.xxhash64(F.lit(i), "node")).over(group).alias(c) for i, c in enumerate("xy")])
+    shared = stored(shared.where("holders > 1"), "shared-shingles")
+    # Near copies share many shingles: one for each set of holders is enough.
+    telling = shared.groupBy("class", "holders", "x", "y").agg(F.min("shingle").alias("shingle")).select("class", "shingle")
+    points = shared.select("class", "shingle", "node").join(telling, ["class", "shingle"], "left_semi").join(distinct.select("node", "n", "step", "point"), "node")
+    placed = points.select("class", "shingle", "node", "n", "step", "point").repartition("shingle").sortWithinPartitions("class", "shingle")
+    clusters = stored(connected(_search_groups(placed)), "shingle-clusters")
     # One text for each node is enough. Its row is found by doc_id, and by its node where ids repeat.
     members = stored(clusters.join(nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n")), "node"), "cluster-members")
     roots = stored(_true_groups(docs, members), "duplicate-roots")
