@@ -36,7 +36,7 @@ STEPS = np.unique([m << k for k in range(50) for m in (1, 3)]).astype(np.float64
 COUNTS = np.concatenate([[0], (STEPS[:-1] + STEPS[1:] - 1) / 2])
 BITS_PER_ENTRY = 10
 #: Bytes of text for each part of the filter; a task builds one part at a time.
-PART_TEXT = 1 << 24
+PART_TEXT = 1 << 22
 #: Bytes of the filter that a worker holds at a time.
 VOLUME_BYTES = 1 << 25
 #: Tokens that a worker counts or looks up together, and keys that it looks up in one go.
