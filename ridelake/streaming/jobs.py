@@ -158,14 +158,6 @@ def latest_ride_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
                                               "total_amount"])
 
 
-def ride_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Ride messages without the copies re-sent within an hour of a kept one."""
-    ws = Workspace.for_run(spark, "ride_dedup")
-    out = ws.path("sink", "deduplicated")
-    land(rides.drop_resent(read_topic_stream(spark, ride_topic(folder))), out, ws.path("checkpoints", "dedup"))
-    return spark.read.parquet(out).select("partition", "offset", "timestamp", "key", "value")
-
-
 RESEND_WITHIN_SECONDS = 60
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -159,75 +159,47 @@ def latest_by_vendor(rides: DataFrame) -> DataFrame:
             .select("vendorId", "r.timestamp", *[f"r.{f}" for f in RIDE_FIELDS if f != "vendorId"]))
 
 
-DEDUP_OUTPUT = T.StructType([
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("timestamp", T.TimestampType()), T.StructField("key", T.BinaryType()),
-    T.StructField("value", T.BinaryType()),
-])
-# Per bucket of identities: the identities kept within the last interval and their last kept time.
-DEDUP_STATE = T.StructType([
-    T.StructField("identities", T.ArrayType(T.StringType())),
-    T.StructField("last_kept_us", T.ArrayType(T.LongType())),
-])
-DEDUP_BUCKETS = 256
-
-
-def _identity(key, value) -> str:
-    return ("~" if key is None else bytes(key).hex()) + ":" + ("~" if value is None else bytes(value).hex())
-
-
-def _keep_first_in_interval(window_us: int):
-    """Greedy per identity: keep a copy, drop copies up to ``window_us`` after it, keep the next one.
-
-    A late copy is dropped only if the last kept one is at most ``window_us`` away."""
-    def kept_times(t: np.ndarray, i: int) -> Iterator[int]:
-        while i < len(t):
-            yield i
-            i = int(np.searchsorted(t, t[i] + window_us, side="right"))
-
-    def step(bucket, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        known = dict(zip(*state.get)) if state.exists else {}
-        rows = pd.concat(list(chunks), ignore_index=True)
-        rows["__id"] = [_identity(k, v) for k, v in zip(rows["key"], rows["value"])]
-        rows["__t"] = rows["timestamp"].astype("datetime64[us]").astype("int64")
-        rows = rows.sort_values(["__id", "__t", "partition", "offset"], kind="stable").reset_index(drop=True)
-        keep = np.zeros(len(rows), dtype=bool)
-        ids = rows["__id"].to_numpy()
-        starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-        ends = np.r_[starts[1:], len(rows)]
-        times = rows["__t"].to_numpy()
-        for lo, hi in zip(starts, ends):
-            t, last = times[lo:hi], known.get(ids[lo])
-            late = 0 if last is None else int(np.searchsorted(t, last - window_us))
-            after = 0 if last is None else int(np.searchsorted(t, last + window_us, side="right"))
-            chosen = [*kept_times(t[:late], 0), *kept_times(t, after)]
-            keep[[lo + i for i in chosen]] = True
-            known[ids[lo]] = max([int(t[i]) for i in chosen] + ([] if last is None else [last]))
-        newest = max(int(times.max()), *known.values())
-        known = {k: t for k, t in known.items() if t + window_us >= newest}
-        state.update((list(known), list(known.values())))
-        yield rows.loc[keep, ["partition", "offset", "timestamp", "key", "value"]]
-    return step
-
-
-def drop_resent(messages: DataFrame, within_seconds: int = 3600, buckets: int = DEDUP_BUCKETS) -> DataFrame:
-    """Drop messages whose identical copy (same key and value bytes) was kept at most ``within`` before.
-
-    Taken by message time, then partition and offset: a copy at most ``within`` after the
-    last kept copy is dropped, a later one is kept and starts a new interval. Identities
-    are hashed into ``buckets`` state groups (raise it for large clusters; like the partition
-    count of any stateful query it must stay the same for one checkpoint). Each group's state
-    lists the identities kept within the last interval of its message time, so it stays bounded
-    by one interval of messages. There is no watermark, since that would drop late messages
-    that were never sent before. Python runs once per group and micro-batch.
+#: Messages without a time come before all others.
+NO_TIME = -(1 << 60)
+
+
+def first_sent(messages: DataFrame, within_seconds: int = 3600) -> DataFrame:
+    """``messages`` without copies (same key and value bytes) sent at most ``within_seconds`` after a kept one.
+
+    Copies are taken by message time, then partition and offset; one sent later than that is kept and starts a new
+    interval. Copies pass through a task in order, so however many there are, only one time is remembered.
     """
     ship_package(messages.sparkSession)
-    window_us = within_seconds * 1_000_000
-    bucket = F.pmod(F.xxhash64("key", "value"), F.lit(buckets))
-    return (messages.withColumn("__bucket", bucket)
-            .groupBy("__bucket")
-            .applyInPandasWithState(_keep_first_in_interval(window_us), DEDUP_OUTPUT, DEDUP_STATE, "append",
-                                    "NoTimeout"))
+    within, columns = within_seconds * 1_000_000, messages.columns
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_id, last_kept = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids = np.stack([np.asarray(batch.column(c)) for c in ("__a", "__b")])
+            times = np.asarray(batch.column("__t"))
+            starts = np.append(0, np.flatnonzero((ids[:, 1:] != ids[:, :-1]).any(axis=0)) + 1)
+            ends = np.append(starts[1:], len(times))
+            goes_on = last_id == tuple(ids[:, 0])
+            kept = np.zeros(len(times), bool)
+            kept[starts] = True
+            for group in np.flatnonzero((ends - starts > 1) | (goes_on & (starts == 0))):
+                own, at = times[starts[group]:ends[group]], 0
+                if group == 0 and goes_on:
+                    kept[0] = False
+                    at = int(np.searchsorted(own, last_kept + within, side="right"))
+                while at < len(own):
+                    kept[starts[group] + at], last_kept = True, int(own[at])
+                    at = int(np.searchsorted(own, own[at] + within, side="right"))
+            if ends[-1] - starts[-1] == 1 and kept[-1]:
+                last_kept = int(times[-1])
+            last_id = tuple(ids[:, -1])
+            yield batch.select(columns).filter(pa.array(kept))
+
+    same = lambda seed: F.xxhash64(F.lit(seed), F.col("key").isNull(), "key", F.col("value").isNull(), "value")
+    placed = messages.select("*", same(1).alias("__a"), same(2).alias("__b"), F.coalesce(F.unix_micros("timestamp"), F.lit(NO_TIME)).alias("__t"))
+    return placed.repartition("__a", "__b").sortWithinPartitions("__a", "__b", "__t", "partition", "offset").mapInArrow(keep, messages.schema)
 
 
 def resend_pairs(left: DataFrame, right: DataFrame, within_seconds: int, how: str = "inner") -> DataFrame:

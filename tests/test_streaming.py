@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 import time
 
 import pandas as pd
 import pytest
 
 from compare import assert_same_rows, duck, rows_from_duck, rows_from_spark
-from ridelake.streaming import jobs, rides
+from ridelake.streaming import jobs, rides, sent_once
 from ridelake.streaming.sql import query_sql
 from ridelake.streaming.topic import TOPIC_SCHEMA, read_topic_batch, read_topic_stream, run_to_end
 
@@ -60,7 +61,7 @@ def _dedup_brute_force(path: str) -> set:
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_dedup_matches_brute_force(spark, request, folder):
     path = request.getfixturevalue(folder)
-    got = {(r.partition, r.offset) for r in jobs.ride_dedup(spark, path).collect()}
+    got = {(r.partition, r.offset) for r in sent_once.ride_dedup(spark, path).collect()}
     assert got == _dedup_brute_force(path)
 
 
@@ -190,13 +191,46 @@ def test_dedup_keeps_late_messages_without_a_near_copy(spark, tmp_path):
     batches = [[_msg(0, 300, 1)], [_msg(1, 10, 2), _msg(2, 10, 1)], [_msg(3, 310, 1), _msg(4, 20, 3)], [_msg(5, 361, 1)]]
     for rows in batches:
         _write_topic(spark, topic, rows)
-    stream = rides.drop_resent(read_topic_stream(spark, topic, max_per_trigger=1), buckets=2)
-    out = str(tmp_path / "out")
-    run_to_end(stream.writeStream.format("parquet").option("path", out), str(tmp_path / "checkpoint"))
-    assert {r.offset for r in spark.read.parquet(out).collect()} == {0, 1, 2, 4, 5}
+    sent_once.keep_sent_once(spark, topic, str(tmp_path / "out"), max_per_trigger=1)
+    assert {r.offset for r in sent_once.kept_messages(spark, str(tmp_path / "out")).collect()} == {0, 1, 2, 4, 5}
 
 
 @pytest.mark.parametrize("kind", ["event", "ingestion", "processing"])
 def test_every_message_has_a_time_of_each_kind(spark, sf01, kind):
     topic = read_topic_batch(spark, f"{sf01}/ride_messages.parquet")
     assert rides.with_time(topic, kind).where("event_time is null").count() == topic.where("timestamp is null").count() * (kind == "event")
+
+
+def test_any_order_and_restarts_give_the_same_rides(spark, tmp_path):
+    draw = random.Random(4)
+    # Made-up copies of a few messages over two days, at times that link over hours and over midnight.
+    rows = [_msg(i, 10 * draw.randrange(288), draw.choice([1, 1, 1, 2, 3])) for i in range(60)]
+    _write_topic(spark, str(tmp_path / "whole"), rows)
+    wanted = set()
+    last: dict = {}
+    for r in sorted(read_topic_batch(spark, str(tmp_path / "whole")).collect(), key=lambda r: (r.timestamp, r.partition, r.offset)):
+        identity = bytes(r.key), bytes(r.value)
+        if identity not in last or r.timestamp - last[identity] > dt.timedelta(hours=1):
+            last[identity] = r.timestamp
+            wanted.add(r.offset)
+    draw.shuffle(rows)
+    topic, root = str(tmp_path / "topic"), str(tmp_path / "out")
+    for i in range(0, 60, 15):
+        _write_topic(spark, topic, rows[i:i + 15])
+        sent_once.keep_sent_once(spark, topic, root, max_per_trigger=1)
+    kept = sent_once.kept_messages(spark, root)
+    assert {r.offset for r in kept.collect()} == wanted and kept.count() == len(wanted)
+    assert sum(r.rides for r in sent_once.hourly_revenue(spark, root).collect()) == rides.valid_rides(kept).count()
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_hourly_revenue_adds_up_kept_rides(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    kept = _dedup_brute_force(path)
+    wanted: dict = {}
+    for r in rides.valid_rides(read_topic_batch(spark, f"{path}/ride_messages.parquet")).collect():
+        if (r.partition, r.offset) in kept:
+            n, total = wanted.get((r.vendorId, r.timestamp.replace(minute=0, second=0, microsecond=0)), (0, 0.0))
+            wanted[r.vendorId, r.timestamp.replace(minute=0, second=0, microsecond=0)] = n + 1, total + r.total_amount
+    found = {(r.vendorId, r.hour_start): (r.rides, pytest.approx(r.revenue)) for r in sent_once.ride_hourly_revenue(spark, path).collect()}
+    assert found == wanted
