@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelake.operators.quantiles import MEDIAN, exact_quantiles
+
 # Raw trip column names and their snake_case forms.
 TRIP_RENAMES = {
     "VendorID": "vendor_id",
@@ -106,34 +108,28 @@ def clean_trips(df: DataFrame, passengers: str = "passenger_count", distance: st
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def upper_medians(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row: the upper median (sorted[n // 2]) of each numeric column's non-null, non-NaN values.
-
-    ``percentile_disc(0.5)`` over a descending order picks exactly that element. Its
-    buffer holds the column's distinct values, which for trip measures (cents, tenths
-    of a mile, small codes) is bounded by the value domain, not by the row count.
-    """
-    numeric = [f for f in df.schema.fields if isinstance(f.dataType, NUMERIC)
-               and (columns is None or f.name in columns)]
-    aggs = [F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {_sql_expr(f)} DESC)").alias(f.name)
-            for f in numeric]
-    return df.agg(*aggs)
-
+def upper_medians(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, object]:
+    """The upper median (sorted[n // 2]) of each numeric column's non-null, non-NaN values; columns without any are left out.
 
-def _sql_expr(field: T.StructField) -> str:
-    name = f"`{field.name}`"
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        return f"nanvl({name}, CAST(NULL AS {field.dataType.simpleString()}))"
-    return name
+    Floating-point columns are searched together, and so are exact numbers."""
+    numeric = [f for f in df.schema.fields if isinstance(f.dataType, NUMERIC) and (columns is None or f.name in columns)]
+    found: dict[str, object] = {}
+    for floating, kind in ((True, "double"), (False, "decimal(38,9)")):
+        some = [f.name for f in numeric if isinstance(f.dataType, (T.DoubleType, T.FloatType)) == floating]
+        if some:
+            value = lambda name: F.nanvl(F.col(f"`{name}`"), F.lit(None)) if floating else F.col(f"`{name}`")
+            values = df.select(F.explode(F.array(*[F.struct(F.lit(name).alias("column"), value(name).cast(kind).alias("value")) for name in some])).alias("v")).select("v.*")
+            found |= {r["column"]: r["median"] for r in exact_quantiles(values, ["column"], "value", {"median": MEDIAN}).collect()}
+    return found
 
 
 def impute_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Fill each numeric column's nulls with its upper median; NaN and non-numeric columns unchanged.
 
-    The medians are one small aggregate row; its values become literals of the
-    fill expression, so the fill itself is a narrow projection with no join.
+    There is one median for each column; they become literals of the fill
+    expression, so the fill itself is a narrow projection with no join.
     """
-    medians = upper_medians(df, columns).first().asDict()
+    medians = upper_medians(df, columns)
     fills: dict[str, Column] = {}
     for name, value in medians.items():
         if value is not None:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType, StructType
+
+#: Types of new rows that a stored column of another type takes as they are.
+WIDER = {(ShortType(), IntegerType()), (ShortType(), LongType()), (IntegerType(), LongType()), (IntegerType(), DoubleType()), (FloatType(), DoubleType())}
 
 
 def materialize(df: DataFrame, kind: str, name: str) -> DataFrame:
@@ -24,6 +27,29 @@ def materialize(df: DataFrame, kind: str, name: str) -> DataFrame:
     raise ValueError(f"unknown materialization {kind!r}; use view, table or ephemeral")
 
 
+def append_evolving(df: DataFrame, name: str) -> None:
+    """Append rows to a warehouse table by column name, creating it if needed; stored rows are never rewritten.
+
+    Columns that the table lacks are added to it and are null in earlier rows; columns that ``df`` lacks are null in
+    its own. A column whose type doesn't fit the stored one without loss of range fails the load before it writes.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        df.write.format("parquet").saveAsTable(name)
+        return
+    stored = {f.name.lower(): f for f in spark.table(name).schema.fields}
+    for f in df.schema.fields:
+        known = stored.get(f.name.lower())
+        if known and known.dataType != f.dataType and (f.dataType, known.dataType) not in WIDER:
+            raise ValueError(f"{name}.{f.name} is {known.dataType.simpleString()}; {f.dataType.simpleString()} doesn't fit")
+    new = [f for f in df.schema.fields if f.name.lower() not in stored]
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in new)})")
+    given = {c.lower() for c in df.columns}
+    rows = [(F.col(f"`{f.name}`") if f.name.lower() in given else F.lit(None)).cast(f.dataType).alias(f.name) for f in spark.table(name).schema.fields]
+    df.select(*rows).write.insertInto(name)
+
+
 def create_table_as(df: DataFrame, name: str, ddl: str | None = None) -> DataFrame:
     """CREATE OR REPLACE TABLE name [(typed columns)] AS SELECT: cast to the declared DDL, then replace."""
     if ddl:
