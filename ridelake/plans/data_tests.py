@@ -2,12 +2,13 @@
 
 ``build_models_with_tests`` builds seed, staging, fact and revenue models in
 dependency order, then runs the declared tests: warnings on green staging and an
-error on the revenue model. An error-severity failure fails the build.
+error on the revenue model. An error-severity failure marks the stored build as failed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,22 +19,23 @@ from ridelake.plans.models import TripModels
 from ridelake.sinks.tables import materialize
 from ridelake.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 ACCEPTED_PAYMENT_TYPES = (1, 2, 3, 4, 5, 6)
 
 SERVICES = (("yellow", "yellow_trips"), ("green", "green_trips"))
 
 
-class DataTestError(RuntimeError):
-    """An error-severity data test failed."""
-
-
 def build_models_with_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """Build seed, staging, fact and revenue models, run their data tests, fail on an error-severity failure."""
+    """Build seed, staging, fact and revenue models, and run their data tests.
+
+    Returns a row for each test, which ``data_test_results`` keeps. ``build_state`` has one row: ``failed`` if a test of
+    severity error fails, else ``passed``."""
     models = TripModels.for_run(spark, folder, "model_build_with_tests")
     seed = models.zone_seed()
     stg_green = models.stg_green()
     models.fact_trips()
-    revenue = models.monthly_zone_revenue(fail_on_null_total=False)
+    revenue = models.monthly_zone_revenue()
     checks = [
         (Check("unique", "stg_green", "trip_id"), stg_green),
         (Check("not_null", "stg_green", "trip_id"), stg_green),
@@ -43,11 +45,11 @@ def build_models_with_tests(spark: SparkSession, folder: str) -> DataFrame:
         (Check("not_null", "monthly_zone_revenue", "revenue_monthly_total_amount", severity="error"), revenue),
     ]
     results = materialize(run_checks(checks), "table", models.workspace.table("data_test_results"))
-    failed = results.where(F.col("status") == "error").select("test_name", "failures").limit(20).collect()
-    if failed:
-        raise DataTestError("error-severity data tests failed (results in "
-                            f"{models.workspace.table('data_test_results')}): "
-                            + ", ".join(f"{r.test_name} ({r.failures} rows)" for r in failed))
+    errors = F.count_if(F.col("status") == "error")
+    state = materialize(results.agg(F.when(errors > 0, "failed").otherwise("passed").alias("state"), errors.alias("errors")),
+                        "table", models.workspace.table("build_state")).first()
+    if state.errors:
+        log.error("the build failed %d data tests; see %s", state.errors, models.workspace.table("data_test_results"))
     return results
 
 

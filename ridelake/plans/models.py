@@ -8,6 +8,7 @@ model as a DataFrame.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from ridelake.sinks.tables import materialize
 from ridelake.sources.tables import read_table
 from ridelake.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class TripModels:
@@ -64,9 +67,16 @@ class TripModels:
         return self._cached("fact_fhv_trips", lambda: fact_models.fact_fhv_trips(
             self.stg_fhv(), self.dim_zones()), "table")
 
-    def monthly_zone_revenue(self, fail_on_null_total: bool = True) -> DataFrame:
-        return self._cached("monthly_zone_revenue",
-                            lambda: revenue.monthly_zone_revenue(self.fact_trips(), fail_on_null_total), "table")
+    def monthly_zone_revenue(self) -> DataFrame:
+        return self._cached("monthly_zone_revenue", lambda: revenue.monthly_zone_revenue(self.fact_trips()), "table")
+
+    def revenue_errors(self) -> DataFrame:
+        """The revenue groups without a total, stored in a table of their own and named in the log."""
+        errors = self._cached("monthly_zone_revenue_errors", lambda: self.monthly_zone_revenue().where(
+            "revenue_monthly_total_amount is null").select("revenue_zone", "revenue_month", "service_type"), "table")
+        for row in errors.toLocalIterator():
+            log.error("no total amount for %s, %s, %s", row.revenue_zone, row.revenue_month, row.service_type)
+        return errors
 
 
 def stg_green(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,5 +110,7 @@ def fact_fhv_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly revenue per pickup zone name and service, stored as a table; fails on a null total."""
-    return TripModels.for_run(spark, folder, "monthly_zone_revenue").monthly_zone_revenue()
+    """Monthly revenue per pickup zone name and service, stored as a table; groups without a total are reported as errors."""
+    models = TripModels.for_run(spark, folder, "monthly_zone_revenue")
+    models.revenue_errors()
+    return models.monthly_zone_revenue()

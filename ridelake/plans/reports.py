@@ -146,8 +146,8 @@ def backfill_revenue_report(spark: SparkSession, green_input: str, yellow_input:
 
     The report table is partitioned by ``revenue_month``. Only trips picked up in the
     range are read (the range filter reaches the scan); the recomputed months are staged
-    in full, then swapped in with dynamic partition overwrite. Running it again gives
-    the same table.
+    in full, then swapped in with dynamic partition overwrite; months of the range that have
+    no trips any more are emptied. Running it again gives the same table.
     """
     start, end = month_range(first_month, last_month)
     frames = []
@@ -158,6 +158,13 @@ def backfill_revenue_report(spark: SparkSession, green_input: str, yellow_input:
     # Static: months that an earlier run staged must not be swapped in again.
     report.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("revenue_month").parquet(staging_path)
     swap_partitions(spark, staging_path, report_path, ["revenue_month"])
+    old = spark.read.parquet(report_path)
+    months = report.select("revenue_month").distinct()
+    stored = (old.where((F.col("revenue_month") >= F.lit(start)) & (F.col("revenue_month") < F.lit(end)))
+              .select("revenue_month", F.url_decode(F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1)).alias("folder")).distinct())
+    gone = stored.join(months, "revenue_month", "left_anti")
+    for row in gone.collect():  # one for each month of the range at most
+        spark.createDataFrame([], old.drop("revenue_month").schema).write.mode("overwrite").parquet(row.folder)
     return read_report_table(spark, report_path)
 
 

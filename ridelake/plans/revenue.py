@@ -33,16 +33,10 @@ def _measure_name(measure: str) -> str:
     return "revenue_monthly_fare" if measure == "fare_amount" else f"revenue_monthly_{measure}"
 
 
-def require_not_null(column: str, message: str):
-    """The column itself, but evaluating it fails the job when a value is null."""
-    return F.when(F.col(column).isNull(), F.raise_error(F.lit(message))).otherwise(F.col(column))
-
-
-def monthly_zone_revenue(facts: DataFrame, fail_on_null_total: bool = True) -> DataFrame:
+def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
     """Monthly revenue per pickup zone name and service; zones sharing a name merge.
 
-    By default the job fails when a group's total is null (every total in it was missing
-    or NaN); a model build that runs its own data tests afterwards turns the check off.
+    A group whose totals are all missing or NaN stays, with a null total.
     """
     aggs = [F.sum(m).alias(_measure_name(m)) for m in ZONE_REVENUE_MEASURES]
     aggs += [
@@ -51,15 +45,10 @@ def monthly_zone_revenue(facts: DataFrame, fail_on_null_total: bool = True) -> D
         (F.sum("trip_distance").cast(T.DoubleType()) / F.count("trip_distance"))
         .alias("avg_monthly_trip_distance"),
     ]
-    out = (facts.groupBy(F.col("pickup_zone").alias("revenue_zone"),
-                         month_start("pickup_datetime").alias("revenue_month"),
-                         F.col("service_type"))
-           .agg(*aggs))
-    if not fail_on_null_total:
-        return out
-    check = require_not_null("revenue_monthly_total_amount",
-                             "monthly_zone_revenue: revenue_monthly_total_amount is null")
-    return out.withColumn("revenue_monthly_total_amount", check)
+    return (facts.groupBy(F.col("pickup_zone").alias("revenue_zone"),
+                          month_start("pickup_datetime").alias("revenue_month"),
+                          F.col("service_type"))
+            .agg(*aggs))
 
 
 def service_trips(trips: DataFrame, service: str) -> DataFrame:
