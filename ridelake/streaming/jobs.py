@@ -48,10 +48,12 @@ def current(spark: SparkSession, path: str, keys: list[str], values: list[str])
 
 
 def consume(spark: SparkSession, topic: str, ws: Workspace, group: str = "rides", once: bool = False,
-            max_per_trigger: int | None = None) -> tuple[str, str]:
-    """Valid rides to one folder and rejects to another, progress in the group's checkpoints."""
+            max_per_trigger: int | None = None, starting: str = "earliest") -> tuple[str, str]:
+    """Valid rides to one folder and rejects to another, progress in the group's checkpoints.
+
+    A new group starts at the topic's ``earliest`` message, or at ``latest`` after all that are there."""
     valid_path, reject_path = ws.path("sink", group, "valid"), ws.path("sink", group, "rejected")
-    stream = read_topic_stream(spark, topic, max_per_trigger=max_per_trigger)
+    stream = read_topic_stream(spark, topic, starting=starting, max_per_trigger=max_per_trigger, positions=ws.path("groups", group))
     land(rides.valid_rides(stream), valid_path, ws.path("checkpoints", group, "valid"), once=once)
     land(rides.rejected_rides(stream), reject_path, ws.path("checkpoints", group, "rejected"), once=once)
     return valid_path, reject_path

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.session import use_utc
+from ridelake.sources.files import path_exists
 
 TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -46,15 +47,17 @@ def stream_path(path: str) -> str:
 
 
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "files", starting: str = "earliest",
-                      max_per_trigger: int | None = None, options: dict[str, str] | None = None) -> DataFrame:
+                      max_per_trigger: int | None = None, options: dict[str, str] | None = None,
+                      positions: str | None = None) -> DataFrame:
     """Subscribe to a topic as a stream.
 
     ``fmt="kafka"``: ``source`` is the topic name and ``options`` carry the broker
     settings (``kafka.bootstrap.servers`` ...); ``starting`` is ``earliest`` or ``latest``
     for a new consumer group, whose progress then lives in its checkpoint.
     ``fmt="files"``: ``source`` is a folder (or one file) of Parquet files in topic layout;
-    files are taken in arrival order, at most ``max_per_trigger`` per micro-batch. A new
-    group on a file-backed topic always starts at its first file.
+    files are taken in arrival order, at most ``max_per_trigger`` per micro-batch. A group that
+    starts at ``latest`` keeps the offsets at its first start in the folder ``positions`` and
+    sees later messages only, after restarts too.
     """
     use_utc(spark)
     if fmt == "kafka":
@@ -64,12 +67,20 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "files", star
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return normalize(reader.load())
-    if starting != "earliest":
-        raise ValueError("a file-backed topic can only be read from its earliest file")
+    if starting == "latest" and positions is None:
+        raise ValueError("a group of a file-backed topic that starts at latest needs a folder for its start positions")
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    return normalize(reader.parquet(stream_path(source)))
+    messages = normalize(reader.parquet(stream_path(source)))
+    if starting != "latest":
+        return messages
+    if not path_exists(spark, positions):
+        last = read_topic_batch(spark, source).groupBy("partition").agg(F.max("offset").alias("last_offset"))
+        last.coalesce(1).write.parquet(positions)
+    # One row for each partition of the topic.
+    known = F.broadcast(spark.read.parquet(positions))
+    return messages.join(known, "partition", "left").where("last_offset is null or offset > last_offset").select(*TOPIC_COLUMNS)
 
 
 def read_topic_batch(spark: SparkSession, source: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from compare import assert_same_rows, duck, rows_from_duck, rows_from_spark
 from ridelake.streaming import jobs, rides, sent_once
 from ridelake.streaming.sql import query_sql
+from ridelake.workspace import Workspace
 from ridelake.streaming.topic import TOPIC_SCHEMA, read_topic_batch, read_topic_stream, run_to_end
 
 WITH_SQL = {
@@ -234,3 +235,14 @@ def test_hourly_revenue_adds_up_kept_rides(spark, request, folder):
             wanted[r.vendorId, r.timestamp.replace(minute=0, second=0, microsecond=0)] = n + 1, total + r.total_amount
     found = {(r.vendorId, r.hour_start): (r.rides, pytest.approx(r.revenue)) for r in sent_once.ride_hourly_revenue(spark, path).collect()}
     assert found == wanted
+
+
+def test_a_group_started_at_latest_sees_later_messages_only(spark, tmp_path):
+    topic, ws = str(tmp_path / "topic"), Workspace.for_run(spark, "latest")
+    _write_topic(spark, topic, [_msg(0, 1), _msg(1, 2)])
+    jobs.consume(spark, topic, ws, group="new", starting="latest")
+    _write_topic(spark, topic, [_msg(2, 3), _msg(0, 1, partition=1)])
+    jobs.consume(spark, topic, ws, group="new", starting="latest")
+    _write_topic(spark, topic, [_msg(3, 1)])
+    valid, _ = jobs.consume(spark, topic, ws, group="new", starting="latest")
+    assert sorted((r.partition, r.offset) for r in spark.read.parquet(valid).collect()) == [(0, 2), (0, 3), (1, 0)]
