@@ -1,14 +1,12 @@
 """A paged record source as a Spark Python data source.
 
-Pages are numbered 1, 2, ... and fetched until the first empty page. The read is
-split into ``partitions`` input partitions: partition i fetches pages i+1,
-i+1+partitions, ... on an executor, so pages are downloaded in parallel and no
-record passes through the driver. Like any paged API, the source must return only
-empty pages after its first empty page. A failed request raises in its task, and
-the read fails once Spark's task retries are used up.
-
-The fetch function is injected: it takes a page number and returns a list of
-records (dicts or tuples in schema order), and must be picklable.
+Pages are numbered 1, 2, ... and count up to the first empty page. Reader i of n fetches pages i, i + n, ... on an
+executor until one is empty, so pages are downloaded in parallel, each once, and no record passes through the driver.
+What was fetched is stored with its page number; the lowest of the empty pages that readers met is the first of all, and
+records behind it are left out. A failed request fails its task, and the read once Spark's retries are used up.
+
+The fetch function is injected: it takes a page number and returns a list of records (dicts or tuples in schema order),
+and must be picklable.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ import itertools
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -28,43 +27,43 @@ _counter = itertools.count()
 
 
 class _PagedReader(DataSourceReader):
-    def __init__(self, fetch: Fetch, schema: T.StructType, partitions: int):
-        self.fetch = fetch
-        self.names = [f.name for f in schema.fields]
-        self.parts = partitions
+    """Rows of a page number and a record; the last row of a partition has an empty page's number and no record."""
+
+    def __init__(self, fetch: Fetch, names: list[str], partitions: int):
+        self.fetch, self.names, self.parts = fetch, names, partitions
 
     def partitions(self) -> Sequence[InputPartition]:
         return [InputPartition(i) for i in range(self.parts)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         page = partition.value + 1
-        while True:
-            records = self.fetch(page)
-            if not records:
-                return
+        while records := self.fetch(page):
             for record in records:
-                if isinstance(record, dict):
-                    yield tuple(record.get(n) for n in self.names)
-                else:
-                    yield tuple(record)
+                yield page, tuple(record.get(n) for n in self.names) if isinstance(record, dict) else tuple(record)
             page += self.parts
+        yield page, None
 
 
-def paged_source(spark: SparkSession, fetch: Fetch, schema: T.StructType, partitions: int = 8) -> DataFrame:
-    """A DataFrame over all records of a paged source, read in parallel by page stride."""
+def paged_source(spark: SparkSession, fetch: Fetch, schema: T.StructType, landing: str, partitions: int = 8) -> DataFrame:
+    """All records up to a paged source's first empty page, fetched in parallel into the new folder ``landing``."""
     ship_package(spark)
-    name = f"ridelake_paged_{next(_counter)}"
+    source = f"ridelake_paged_{next(_counter)}"
+    rows = T.StructType([T.StructField("page", T.LongType()), T.StructField("record", schema)])
+    names = schema.fieldNames()
 
     class PagedSource(DataSource):
         @classmethod
         def name(cls) -> str:
-            return name
+            return source
 
         def schema(self) -> T.StructType:
-            return schema
+            return rows
 
         def reader(self, schema: T.StructType) -> DataSourceReader:
-            return _PagedReader(fetch, schema, partitions)
+            return _PagedReader(fetch, names, partitions)
 
     spark.dataSource.register(PagedSource)
-    return spark.read.format(name).schema(schema).load()
+    spark.read.format(source).load().write.parquet(landing)
+    landed = spark.read.schema(rows).parquet(landing)
+    first_empty = landed.where("record is null").agg(F.min("page")).first()[0]
+    return landed.where(F.col("record").isNotNull() & (F.col("page") < first_empty)).select("record.*")
