@@ -25,6 +25,8 @@ BLOCK_TAGS = frozenset("""html body main article section div p h1 h2 h3 h4 h5 h6
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Their content isn't text of the page.
 UNREAD_TAGS = frozenset("script style noscript template svg head title textarea select button iframe object".split())
+#: What a page's head may hold. Its end tag is optional: any other element ends it.
+HEAD_TAGS = frozenset("title base link meta script style noscript template".split())
 TRAINING_PAGES, EPOCHS = 300, 6
 
 
@@ -60,6 +62,8 @@ class _Blocks(HTMLParser):
         return tag
 
     def handle_starttag(self, tag, attrs):
+        if self.open and self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.end_element()
         if tag in BLOCK_TAGS:
             self.end_block()
             if tag in ("p", "li") and self.open and self.open[-1][0] == tag:

@@ -268,3 +268,10 @@ def test_large_clusters_are_verified_in_bounded_blocks(spark, monkeypatch):
     rows = list(enumerate(texts, 1))
     found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect())) == near_duplicate_oracle(rows)
+
+
+@pytest.mark.parametrize("after", ["</head><body>", "<body>", ""])
+def test_text_follows_a_head_without_end_tag(after):
+    # A made-up page.
+    page = f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>{after}<p>First words.<p>More words."
+    assert [t for t, _ in main_text.page_blocks(page)] == ["First words.", "More words."]
