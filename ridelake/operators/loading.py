@@ -1,10 +1,10 @@
 """Loading batches into tables: replace, append with schema evolution, merge, history, cursors.
 
-A table is a catalog name over a Parquet location. Plain Parquet tables cannot be
-updated in place, so a merge writes the table's next state to a fresh location and
-then points the table at it (``ALTER TABLE .. SET LOCATION``): readers see either the
-old state or the new one, never a half-written one. Each load gets its own location,
-so a failed load leaves the previous state intact.
+A replaced table is a catalog name over a Parquet location: each load writes a fresh
+location and then points the table at it (``ALTER TABLE .. SET LOCATION``), so readers
+see either the old state or the new one and a failed load leaves the old one intact.
+Merged tables lie in a keyed store (``ridelake.sinks.keyed``), which rewrites only what
+a load touches and gives the same guarantee.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.expressions import time_literal
-from ridelake.operators.relational import broadcast_if_small
 from ridelake.operators.windows import dedup_by_key
+from ridelake.sinks.keyed import Change, KeyedStore
 from ridelake.sources.files import path_exists
 
 
@@ -61,23 +61,14 @@ def load_append(spark: SparkSession, batch: DataFrame, location: str) -> DataFra
     return spark.read.option("mergeSchema", "true").parquet(location)
 
 
-def merge_rows(current: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert: the batch (deduplicated on ``keys``) replaces whole stored rows with the same key.
+def load_merge(spark: SparkSession, batch: DataFrame, name: str, root: str, keys: Sequence[str]) -> DataFrame:
+    """Upsert: each row of the batch (one per key) replaces the stored row with its key whole.
 
-    The batch keys are anti-joined against the stored rows, broadcast when the batch
-    is small; otherwise both sides shuffle on the key.
+    The table ``name`` lies in the keyed store below ``root``; only parts that hold replaced rows are rewritten.
     """
-    batch = dedup_by_key(batch, keys)
-    if current is None:
-        return batch
-    batch_keys = broadcast_if_small(batch.select(*keys))
-    kept = current.join(batch_keys, list(keys), "left_anti")
-    return kept.unionByName(batch, allowMissingColumns=True)
-
-
-def load_merge(spark: SparkSession, batch: DataFrame, name: str, root: str, keys: Sequence[str]) -> DataFrame:
-    current = spark.table(name) if table_exists(spark, name) else None
-    return write_state(spark, merge_rows(current, batch, keys), name, root)
+    store = KeyedStore(spark, root)
+    store.merge({name: Change(dedup_by_key(batch, keys), keys)})
+    return store.read(name)
 
 
 def _same(a: Column, b: Column) -> Column:

@@ -17,6 +17,7 @@ from ridelake.functions.expressions import time_literal
 from ridelake.operators import loading
 from ridelake.plans import facts, staging
 from ridelake.plans.models import TripModels
+from ridelake.sinks.keyed import KeyedStore
 
 FACT_KEYS = ["service_type", "trip_id"]
 RAW = (("green_trips", "lpep_pickup_datetime", staging.stage_green),
@@ -39,11 +40,12 @@ def new_facts(models: TripModels, after: dt.datetime | None, before: dt.datetime
 
 def run_increment(models: TripModels, name: str, root: str, before: dt.datetime | None = None) -> DataFrame:
     spark = models.spark
-    exists = loading.table_exists(spark, name)
-    cursor = spark.table(name).agg(F.max("pickup_datetime")).first()[0] if exists else None
+    store = KeyedStore(spark, root)
+    stored = store.read(name) if store.exists(name) else None
+    cursor = stored.agg(F.max("pickup_datetime")).first()[0] if stored is not None else None
     batch = new_facts(models, cursor, before)
-    if exists and batch.limit(1).count() == 0:
-        return spark.table(name)
+    if stored is not None and batch.isEmpty():
+        return stored
     return loading.load_merge(spark, batch, name, root, FACT_KEYS)
 
 
@@ -53,7 +55,7 @@ FIRST_RUN_BEFORE = dt.datetime(2020, 7, 1)
 def fact_trips_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The trip fact table built from trips before July 2020, then extended with newer trips only."""
     models = TripModels.for_run(spark, folder, "fact_trips_incremental")
-    name, root = models.workspace.table("fact_trips"), models.workspace.path("fact_trips")
+    name, root = "fact_trips", models.workspace.path("fact_trips")
     run_increment(models, name, root, before=FIRST_RUN_BEFORE)
     run_increment(models, name, root)
     out = run_increment(models, name, root)

@@ -62,10 +62,9 @@ def people_load_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every load in order on ID; each new row replaces the stored row whole."""
     ws = Workspace.for_run(spark, "people_load_merge")
     people = read_table(spark, folder, "people_batches")
-    table = ws.table("people")
     out = None
     for n in load_numbers(people):
-        out = loading.load_merge(spark, _as_person_table(batch(people, n)), table, ws.path("people"), ["ID"])
+        out = loading.load_merge(spark, _as_person_table(batch(people, n)), "people", ws.path("people"), ["ID"])
     return out.select(*PERSON_COLUMNS)
 
 
