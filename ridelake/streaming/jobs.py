@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ridelake.sources.tables import table_path
 from ridelake.streaming import rides
-from ridelake.streaming.topic import publish_stream, read_topic_batch, read_topic_stream, run_to_end
+from ridelake.streaming.topic import end_stream, ending_stream, publish_stream, read_topic_batch, read_topic_stream, run_to_end
 from ridelake.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -163,15 +163,28 @@ def latest_ride_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
 RESEND_WITHIN_SECONDS = 60
 
 
+def join_resends(spark: SparkSession, topic: str, ws: Workspace, how: str = "inner", last: bool = True,
+                 max_per_trigger: int | None = None) -> DataFrame:
+    """Join what is new in the topic to re-sent copies and return all pairs so far.
+
+    ``how`` is inner, left, right or full; the ``last`` run ends the topic, so that every ride without a partner is there too.
+    """
+    out, marks = ws.path("sink", "resends"), ws.path("topics", "end")
+
+    def run() -> None:
+        sides = [ending_stream(decoded_valid_messages(read_topic_stream(spark, topic, max_per_trigger=max_per_trigger)), marks) for _ in range(2)]
+        land(rides.resend_pairs(*sides, RESEND_WITHIN_SECONDS, how), out, ws.path("checkpoints", "join"))
+
+    run()
+    if last and how != "inner":
+        end_stream(spark, marks)
+        run()
+    return spark.read.parquet(out)
+
+
 def ride_stream_join(spark: SparkSession, folder: str, how: str = "inner") -> DataFrame:
     """Valid rides joined to their re-sent copies arriving within a minute (stream-stream join)."""
-    ws = Workspace.for_run(spark, "ride_stream_join")
-    out = ws.path("sink", "resends")
-    topic = ride_topic(folder)
-    valid = decoded_valid_messages(read_topic_stream(spark, topic))
-    again = decoded_valid_messages(read_topic_stream(spark, topic))
-    land(rides.resend_pairs(valid, again, RESEND_WITHIN_SECONDS, how), out, ws.path("checkpoints", "join"))
-    return spark.read.parquet(out)
+    return join_resends(spark, ride_topic(folder), Workspace.for_run(spark, "ride_stream_join"), how)
 
 
 def decoded_valid_messages(messages: DataFrame) -> DataFrame:

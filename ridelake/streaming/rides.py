@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ridelake.functions.expressions import PAYMENT_TYPES
 from ridelake.session import ship_package
+from ridelake.streaming.topic import END_PARTITION
 
 RIDE_SCHEMA = T.StructType([
     T.StructField("vendorId", T.IntegerType()),
@@ -202,13 +203,14 @@ def first_sent(messages: DataFrame, within_seconds: int = 3600) -> DataFrame:
     return placed.repartition("__a", "__b").sortWithinPartitions("__a", "__b", "__t", "partition", "offset").mapInArrow(keep, messages.schema)
 
 
-def resend_pairs(left: DataFrame, right: DataFrame, within_seconds: int, how: str = "inner") -> DataFrame:
+def resend_pairs(left: DataFrame, right: DataFrame, within_seconds: int, how: str = "inner", late_seconds: int = 3600) -> DataFrame:
     """Stream-stream join of rides to their re-sent copies (same key and value) within a time bound.
 
-    Both sides carry a watermark of the bound, so join state is dropped once message
-    time has moved past it; outer joins emit unmatched rows when their bound expires.
+    Messages may arrive up to ``late_seconds`` behind the newest one; the join remembers rides for
+    that long plus the time bound. Outer joins emit an unmatched ride when this time is over, or when
+    ``topic.end_stream`` ends the topic.
     """
-    bound = f"{within_seconds} seconds"
+    bound = f"{late_seconds} seconds"
     a = left.select(F.col("key").alias("l_key"), F.col("value").alias("l_value"), F.col("partition").alias("l_partition"),
                     F.col("offset").alias("l_offset"), F.col("timestamp").alias("l_time")).withWatermark("l_time", bound)
     b = right.select(F.col("key").alias("r_key"), F.col("value").alias("r_value"),
@@ -218,7 +220,7 @@ def resend_pairs(left: DataFrame, right: DataFrame, within_seconds: int, how: st
             & (F.col("r_time") >= F.col("l_time"))
             & (F.col("r_time") <= F.col("l_time") + F.expr(f"INTERVAL {within_seconds} SECONDS"))
             & ((F.col("r_partition") != F.col("l_partition")) | (F.col("r_offset") != F.col("l_offset"))))
-    joined = a.join(b, cond, how)
+    joined = a.join(b, cond, how).where(F.coalesce("l_partition", "r_partition") != END_PARTITION)
     return joined.select(F.col("l_partition").alias("partition"), F.col("l_offset").alias("offset"),
                          F.col("l_time").alias("timestamp"), F.col("r_partition").alias("resend_partition"),
                          F.col("r_offset").alias("resend_offset"), F.col("r_time").alias("resend_timestamp"))

@@ -9,6 +9,7 @@ and a live one are interchangeable. Timestamps are normalized to ``timestamp``
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+#: The partition of end marks; those of real messages start at 0.
+END_PARTITION = -1
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 
 
@@ -89,6 +92,25 @@ def read_topic_batch(spark: SparkSession, source: str) -> DataFrame:
     return normalize(spark.read.schema(TOPIC_SCHEMA).parquet(source))
 
 
+def ending_stream(messages: DataFrame, marks: str) -> DataFrame:
+    """``messages`` as a stream that ``end_stream`` can end; ``marks`` is a folder of its own for the end mark."""
+    spark = messages.sparkSession
+    if not path_exists(spark, marks, schema=TOPIC_SCHEMA):
+        spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(marks)
+    return messages.unionByName(normalize(spark.readStream.schema(TOPIC_SCHEMA).parquet(marks)).select(*messages.columns))
+
+
+def end_stream(spark: SparkSession, marks: str) -> None:
+    """Say that no more messages will come, so that the next run lets go of all that still waits for later ones.
+
+    Without it, joins and windows hold their last rows back until newer messages show that their time is over.
+    The end mark is an empty message far in the future, in partition ``END_PARTITION``. It has no nulls, which a
+    join's filters would take out before its time is seen.
+    """
+    end = spark.createDataFrame([(bytearray(), bytearray(), "", END_PARTITION, -1, dt.datetime(3000, 1, 1), 0)], TOPIC_SCHEMA)
+    end.write.mode("append").parquet(marks)
+
+
 def run_to_end(writer, checkpoint: str, once: bool = False, poll_seconds: float = 0.05):
     """Start a streaming write with its checkpoint, process what is available, and wait.
 
