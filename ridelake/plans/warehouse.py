@@ -1,4 +1,4 @@
-"""The lake's trips of all services in one warehouse table with common column names."""
+"""Warehouse tables: the lake's trips of all services under common column names, and tables partitioned for range queries."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelake.operators.relational import union_tagged
+from ridelake.sinks.partitions import PartitionedBy, partition_sizes, store_partitioned
 from ridelake.sinks.tables import append_evolving
 from ridelake.sources.tables import read_table
 from ridelake.workspace import Workspace
@@ -44,3 +46,22 @@ def lake_to_warehouse_append(spark: SparkSession, folder: str) -> DataFrame:
     for service in SERVICES:
         append_evolving(common_columns(read_table(spark, folder, f"{service}_trips"), service), table)
     return spark.table(table).select(*TABLE_COLUMNS)
+
+
+#: Table name -> its source and how it is partitioned. Bookings go by the day on which they were loaded.
+PARTITIONED_TABLES = {
+    "rides_by_hour": ("ride_messages", PartitionedBy("timestamp", "hour")),
+    "trips_by_month": ("yellow_trips", PartitionedBy("tpep_pickup_datetime", "month")),
+    "trips_by_zone_range": ("yellow_trips", PartitionedBy("PULocationID", "range", 50)),
+    "bookings_by_load_day": ("booking_lines", PartitionedBy("received_at", "day")),
+}
+
+
+def warehouse_partition_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables partitioned by hour, month, zone range and load day, and the rows in each of their partitions."""
+    workspace = Workspace.for_run(spark, "warehouse_partition_kinds")
+    sizes = []
+    for name, (source, by) in PARTITIONED_TABLES.items():
+        store_partitioned(read_table(spark, folder, source), workspace.table(name), by)
+        sizes.append((name, partition_sizes(spark, workspace.table(name), by)))
+    return union_tagged(sizes, "table_name").select("table_name", "partition_start", "total_rows")
