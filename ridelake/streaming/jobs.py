@@ -76,10 +76,11 @@ def ride_resume(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(valid_path).select(*rides.RIDE_COLUMNS)
 
 
-def stream_to_lake(spark: SparkSession, topic: str, ws: Workspace, once: bool = False) -> tuple[str, str]:
+def stream_to_lake(spark: SparkSession, topic: str, ws: Workspace, once: bool = False,
+                   max_per_trigger: int | None = None) -> tuple[str, str]:
     """Valid rides into a lake folder partitioned by message date; rejects, with reasons, apart."""
     lake_path, reject_path = ws.path("lake", "rides"), ws.path("lake", "rides_rejected")
-    stream = read_topic_stream(spark, topic, max_per_trigger=1)
+    stream = read_topic_stream(spark, topic, max_per_trigger=max_per_trigger)
     landed = rides.valid_rides(stream).withColumn("message_date", F.to_date("timestamp"))
     land(landed, lake_path, ws.path("checkpoints", "lake"), ["message_date"], once=once)
     land(rides.rejected_rides(stream), reject_path, ws.path("checkpoints", "lake_rejected"), once=once)
@@ -87,9 +88,9 @@ def stream_to_lake(spark: SparkSession, topic: str, ws: Workspace, once: bool =
 
 
 def ride_stream_to_lake(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid ride messages landed in a lake folder by message date across a stop and restart."""
+    """Valid ride messages landed in a lake folder by message date across a stop, after a first, small batch, and restart."""
     ws = Workspace.for_run(spark, "ride_stream_to_lake")
-    stream_to_lake(spark, ride_topic(folder), ws, once=True)
+    stream_to_lake(spark, ride_topic(folder), ws, once=True, max_per_trigger=1)
     lake_path, _ = stream_to_lake(spark, ride_topic(folder), ws)
     return spark.read.parquet(lake_path).select("partition", "offset", "timestamp", "message_date",
                                                 *rides.RIDE_FIELDS)

@@ -6,14 +6,16 @@ import datetime as dt
 import json
 import random
 import time
+from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck, rows_from_duck, rows_from_spark
 from ridelake.streaming import jobs, rides, sent_once
 from ridelake.streaming.sql import query_sql
-from ridelake.workspace import Workspace
+from ridelake.workspace import Workspace, work_root
 from ridelake.streaming.topic import TOPIC_SCHEMA, read_topic_batch, read_topic_stream, run_to_end
 
 WITH_SQL = {
@@ -105,7 +107,7 @@ def test_resume_after_stop_reads_each_message_once(spark, tmp_path):
     topic = str(tmp_path / "topic")
     for part in range(3):
         _write_topic(spark, topic, [_msg(part * 10 + i, part * 10 + i, amount=39.99 + i) for i in range(5)])
-    from ridelake.workspace import Workspace
+    from ridelake.workspace import Workspace, work_root
     ws = Workspace(spark, str(tmp_path / "ws"), "default")
     jobs.consume(spark, topic, ws, group="g", once=True, max_per_trigger=1)
     first = spark.read.parquet(ws.path("sink", "g", "valid")).count()
@@ -122,6 +124,18 @@ def test_resume_after_stop_reads_each_message_once(spark, tmp_path):
     assert [(r.offset, r.reason.startswith("vendorId")) for r in rejected] == [(101, True)]
 
 
+@pytest.mark.parametrize("name, group", [("ride_stream_to_lake", "lake")])
+def test_a_restarted_job_takes_all_waiting_files_in_one_batch(spark, sf001, tmp_path, name, group):
+    messages = read_topic_batch(spark, jobs.ride_topic(sf001)).withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
+    messages.repartition(6).write.parquet(jobs.ride_topic(str(tmp_path)))
+    runs = Path(work_root(spark), "runs", name)
+    before = set(runs.glob("*"))
+    found = getattr(jobs, name)(spark, str(tmp_path))
+    assert found.count() == rides.valid_rides(messages).count()
+    run, = set(runs.glob("*")) - before
+    assert {c.name for c in (run / "checkpoints" / group / "commits").glob("[0-9]*")} == {"0", "1"}
+
+
 def test_tumbling_window_drops_state_of_late_messages(spark, tmp_path):
     topic = str(tmp_path / "topic")
 
