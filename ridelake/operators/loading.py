@@ -61,13 +61,15 @@ def load_append(spark: SparkSession, batch: DataFrame, location: str) -> DataFra
     return spark.read.option("mergeSchema", "true").parquet(location)
 
 
-def load_merge(spark: SparkSession, batch: DataFrame, name: str, root: str, keys: Sequence[str]) -> DataFrame:
+def load_merge(spark: SparkSession, batch: DataFrame, name: str, root: str, keys: Sequence[str],
+               one_per_key: bool = False) -> DataFrame:
     """Upsert: each row of the batch (one per key) replaces the stored row with its key whole.
 
     The table ``name`` lies in the keyed store below ``root``; only parts that hold replaced rows are rewritten.
+    ``one_per_key`` says that the batch was shuffled so that no key repeats, which saves another shuffle of its whole rows.
     """
     store = KeyedStore(spark, root)
-    store.merge({name: Change(dedup_by_key(batch, keys), keys)})
+    store.merge({name: Change(batch if one_per_key else dedup_by_key(batch, keys), keys, gathered=True)})
     return store.read(name)
 
 

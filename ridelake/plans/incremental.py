@@ -24,20 +24,33 @@ RAW = (("green_trips", "lpep_pickup_datetime", staging.stage_green),
        ("yellow_trips", "tpep_pickup_datetime", staging.stage_yellow))
 
 
+def new_trips(models: TripModels, table: str, pickup: str, after: dt.datetime | None, before: dt.datetime | None) -> DataFrame:
+    """Raw trips picked up in (after, before)."""
+    raw = models.raw(table)
+    dtype = raw.schema[pickup].dataType
+    if after is not None:
+        raw = raw.where(F.col(pickup) > time_literal(dtype, after))
+    if before is not None:
+        raw = raw.where(F.col(pickup) < time_literal(dtype, before))
+    return raw
+
+
 def new_facts(models: TripModels, after: dt.datetime | None, before: dt.datetime | None) -> DataFrame:
     """Fact rows of raw trips picked up in (after, before)."""
-    staged = {}
-    for table, pickup, stage in RAW:
-        raw = models.raw(table)
-        dtype = raw.schema[pickup].dataType
-        if after is not None:
-            raw = raw.where(F.col(pickup) > time_literal(dtype, after))
-        if before is not None:
-            raw = raw.where(F.col(pickup) < time_literal(dtype, before))
-        staged[table] = stage(raw)
+    staged = {table: stage(new_trips(models, table, pickup, after, before)) for table, pickup, stage in RAW}
     return facts.fact_trips(staged["green_trips"], staged["yellow_trips"], models.dim_zones())
 
 
+def one_per_key(models: TripModels, after: dt.datetime | None, before: dt.datetime | None) -> bool:
+    """Whether the trip keys of these trips can't repeat once they are staged.
+
+    Staging leaves one trip for each vendor and pickup time. Trip keys tell times apart by the second, so this holds
+    when no pickup time has a fraction.
+    """
+    return all(new_trips(models, table, pickup, after, before).where(F.col(pickup) != F.date_trunc("second", pickup)).isEmpty()
+               for table, pickup, _ in RAW)
+
+
 def run_increment(models: TripModels, name: str, root: str, before: dt.datetime | None = None) -> DataFrame:
     spark = models.spark
     store = KeyedStore(spark, root)
@@ -46,7 +59,7 @@ def run_increment(models: TripModels, name: str, root: str, before: dt.datetime
     batch = new_facts(models, cursor, before)
     if stored is not None and batch.isEmpty():
         return stored
-    return loading.load_merge(spark, batch, name, root, FACT_KEYS)
+    return loading.load_merge(spark, batch, name, root, FACT_KEYS, one_per_key=one_per_key(models, cursor, before))
 
 
 FIRST_RUN_BEFORE = dt.datetime(2020, 7, 1)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck, rows_from_duck, rows_from_spark
-from ridelake.plans import models
+from ridelake.plans import incremental, models
+from ridelake.plans.models import TripModels
 from ridelake.plans.sql import model_sql
 
 MODELS = ["stg_green", "stg_yellow", "dim_zones", "fact_trips", "monthly_zone_revenue"]
@@ -47,7 +51,6 @@ def test_staging_keeps_one_row_per_vendor_and_pickup(spark, sf01):
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_incremental_facts_equal_full_facts(spark, request, folder):
-    from ridelake.plans import incremental
     path = request.getfixturevalue(folder)
     df = incremental.fact_trips_incremental(spark, path)
     assert_same_rows(rows_from_spark(df), rows_from_duck(duck(path), model_sql("fact_trips")))
@@ -57,3 +60,18 @@ def test_incremental_facts_equal_full_facts(spark, request, folder):
 def test_fhv_models(spark, sf01, name):
     df = getattr(models, name)(spark, sf01)
     assert_same_rows(rows_from_spark(df), rows_from_duck(duck(sf01), model_sql(name)))
+
+
+@pytest.mark.parametrize("fraction", [0, 1])
+def test_new_facts_have_one_row_per_key(spark, sf001, tmp_path, fraction):
+    """Trip keys hold whole seconds, so trips of one vendor within a second share one."""
+    half = F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {fraction} * 0.5)")
+    shutil.copytree(sf001, tmp_path / "in", ignore=lambda _, names: [n for n in names if n[:5] == "green"])
+    green = spark.read.parquet(f"{sf001}/green_trips.parquet")
+    green.unionByName(green.withColumn("lpep_pickup_datetime", F.col("lpep_pickup_datetime") + half)).write.parquet(f"{tmp_path}/in/green_trips.parquet")
+    models = TripModels.for_run(spark, str(tmp_path / "in"), "increments")
+    assert incremental.one_per_key(models, None, None) == (not fraction)
+    found = incremental.run_increment(models, "facts", str(tmp_path / "out"))
+    keys = found.select("service_type", "trip_id")
+    expected = incremental.new_facts(models, None, None).select("service_type", "trip_id").distinct()
+    assert keys.count() == expected.count() and keys.exceptAll(expected).isEmpty()
