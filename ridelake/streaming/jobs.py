@@ -67,11 +67,13 @@ def ride_consume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ride_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """A consumer group stopped after its first batch and restarted; a second group reads independently."""
+    """A consumer group stopped after a first, small batch and restarted; a second group reads independently.
+
+    The restarted group takes all that has gathered in one batch, shared among the tasks."""
     ws = Workspace.for_run(spark, "ride_resume")
     topic = ride_topic(folder)
     consume(spark, topic, ws, group="group-a", once=True, max_per_trigger=1)
-    valid_path, _ = consume(spark, topic, ws, group="group-a", max_per_trigger=1)
+    valid_path, _ = consume(spark, topic, ws, group="group-a")
     consume(spark, topic, ws, group="group-b")
     return spark.read.parquet(valid_path).select(*rides.RIDE_COLUMNS)
 

@@ -124,7 +124,7 @@ def test_resume_after_stop_reads_each_message_once(spark, tmp_path):
     assert [(r.offset, r.reason.startswith("vendorId")) for r in rejected] == [(101, True)]
 
 
-@pytest.mark.parametrize("name, group", [("ride_stream_to_lake", "lake")])
+@pytest.mark.parametrize("name, group", [("ride_resume", "group-a/valid"), ("ride_stream_to_lake", "lake")])
 def test_a_restarted_job_takes_all_waiting_files_in_one_batch(spark, sf001, tmp_path, name, group):
     messages = read_topic_batch(spark, jobs.ride_topic(sf001)).withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
     messages.repartition(6).write.parquet(jobs.ride_topic(str(tmp_path)))
