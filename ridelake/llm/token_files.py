@@ -132,6 +132,19 @@ class TokenFile:
         return unpack_blocks(self.data, self.starts[first:-(-stop // BLOCK)])[start - first * BLOCK:stop - first * BLOCK]
 
 
+def file_documents(tokens: TokenFile, first_id: int) -> pa.RecordBatch:
+    """A file's documents, given how many ids stand in the files before it.
+
+    Their ids are cuts of one buffer. Arrow would copy memory views too, but it never lets go of them, so that
+    workers would keep every file they have read."""
+    starts = np.concatenate([[0], tokens.ends]).astype(np.int64)
+    cuts = pa.array(4 * starts, pa.int32())
+    data = pa.py_buffer(tokens.span(0, tokens.n_ids).astype("<u4"))
+    return pa.RecordBatch.from_arrays([
+        pa.array(tokens.doc_ids, pa.int64()), pa.array(starts[:-1] + first_id), pa.array(np.diff(starts)),
+        pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, cuts.buffers()[1], data])], ["doc_id", "start", "n_tokens", "ids"])
+
+
 class WordEncoder:
     """Encodes texts with the tokenizers library, asking it once for each distinct piece of a word.
 
@@ -269,12 +282,7 @@ def read_token_files(spark: SparkSession, folder: str, files: DataFrame) -> Data
             for row in batch.to_pylist():
                 with storage.open_input_file(f"{root}/{row['file']}") as f:
                     tokens = TokenFile(f.read())
-                data = memoryview(tokens.span(0, tokens.n_ids).astype("<u4").tobytes())
-                starts = np.concatenate([[0], tokens.ends]).astype(np.int64)
-                sizes = np.diff(starts)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(tokens.doc_ids, pa.int64()), pa.array(starts[:-1] + row["first_id"]), pa.array(sizes),
-                    pa.array([data[4 * a:4 * (a + n)] for a, n in zip(starts, sizes)], pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
+                yield file_documents(tokens, row["first_id"])
 
     spread = files.select("file", "first_id").repartition(spark.sparkContext.defaultParallelism * 4, "file")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,6 +53,21 @@ def test_token_file_bytes_round_trip(ids):
     assert (file.span(0, len(whole)) == whole).all() and (file.span(1020, 1030) == whole[1020:1030]).all()
 
 
+def test_files_that_were_read_leave_no_ids_in_memory():
+    ids = np.arange(200_000, dtype=np.uint32)
+    file = token_files.TokenFile(token_files.file_bytes([4, None, 9], [ids[:70_000], ids[:0], ids[70_000:]]))
+    tracemalloc.start()
+    try:
+        for _ in range(5):
+            rows = token_files.file_documents(file, 11).to_pylist()
+            assert [(r["doc_id"], r["start"], r["n_tokens"]) for r in rows] == [(4, 11, 70_000), (None, 70_011, 0), (9, 70_011, 130_000)]
+            assert b"".join(r["ids"] for r in rows) == ids.tobytes()
+        del rows
+        assert tracemalloc.get_traced_memory()[0] < ids.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_token_files_match_the_library(spark, tmp_path):
     docs = documents(spark, ODD + ["Same words", "Same words", "DON'T l'Été' «Straße», ª×÷·µ ÿ's x²3½ 'S", "İstanbul ŉ ǅ e\u0301 <|", "\x85a\u2028b\x7f\x1f'll''d"])
     files = token_files.write_token_files(docs, str(tmp_path / "ids"), WORDS, end_id=2)
